@@ -1,0 +1,22 @@
+"""Rewrite a table's many small files as few large ones, switching readers atomically."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.streaming.changelog import current_snapshot, write_snapshot
+
+
+def compact_table(spark: SparkSession, table: DataFrame, root: str,
+                  partition_by: Sequence[str] = ()) -> str:
+    """Write ``table`` as a new compacted snapshot under ``root`` and publish it.
+
+    The rebalance hint lets adaptive execution size output partitions to the
+    advisory partition size, whatever the number of input files.  Readers of
+    ``current_snapshot(root)`` see the old or the new snapshot, never a mix.
+    """
+    compacted = table.hint("rebalance", *partition_by) if partition_by else table.hint("rebalance")
+    write_snapshot(spark, compacted, root)
+    return current_snapshot(spark, root)
