@@ -14,12 +14,31 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+# Broadcast limit on the optimizer's size estimate of a side.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-    The count is one small job over a configuration table; fact tables are
-    never passed here.
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (an upper bound for scans and filters)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # estimate unavailable (e.g. a remote session)
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES,
+                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
+
+    The optimizer's size estimate decides without running a job; only when no
+    estimate exists is the side counted.  Fact tables are never passed here.
     """
+    size = estimated_bytes(df)
+    if size is not None:
+        if size <= max_bytes:
+            return F.broadcast(df)
+        log.warning("not broadcasting a side estimated at %d bytes (limit %d)", size, max_bytes)
+        return df
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df)

@@ -155,35 +155,46 @@ def inactive_mapping(edge_rows: list) -> list[tuple]:
     return out
 
 
-MAPPING_SCHEMA = ("node_id string, flag string, source_node string, source_flag string, "
-                  "negate boolean, constant boolean")
+EMIT_SCHEMA = ("source string, node_id string, flag string, source_flag string, "
+               "negate boolean, constant boolean")
+
+
+def emit_table(edge_rows: list) -> list[tuple]:
+    """For every graph node and flag, which node's row supplies its resolved value.
+
+    Rows ``(source, node_id, flag, source_flag, negate, constant)``: a flag
+    untouched by the edges comes from the node itself, a constant is emitted
+    by the node itself, and a derived flag by the neighbour it copies.
+    """
+    mapping = {(n, f): (src, sf, neg, const) for n, f, src, sf, neg, const in inactive_mapping(edge_rows)}
+    nodes = sorted({r["parent_node_id"] for r in edge_rows} | {r["child_node_id"] for r in edge_rows})
+    out = []
+    for n in nodes:
+        for f in ("is_blocked", "is_starved"):
+            src, sf, neg, const = mapping.get((n, f), (n, f, False, None))
+            if const is not None:
+                out.append((n, n, f, None, False, const))
+            else:
+                out.append((src, n, f, sf, neg, None))
+    return out
 
 
 def resolve_inactive(spark: SparkSession, states: DataFrame, links: DataFrame) -> DataFrame:
-    """Overwrite the states of inactive nodes from their neighbours, edges in listed order."""
+    """Overwrite the states of inactive nodes from their neighbours, edges in listed order.
+
+    One broadcast join sends each state row's flags to the nodes that take
+    them (itself included), and one aggregation per (instant, node) collects
+    the two resolved flags: a single shuffle of the states.
+    """
     edge_rows = bounded_collect(links.select("parent_node_id", "child_node_id", "is_parent_active",
                                              "is_child_active", "edge_seq"))
-    mapping = spark.createDataFrame(inactive_mapping(edge_rows), MAPPING_SCHEMA)
-    long = states.select("timestamp", "node_id", F.explode(F.array(
-        F.struct(F.lit("is_blocked").alias("flag"), F.col("is_blocked").alias("v")),
-        F.struct(F.lit("is_starved").alias("flag"), F.col("is_starved").alias("v")))).alias("kv")) \
-        .select("timestamp", "node_id", "kv.flag", "kv.v")
-    touched = F.broadcast(mapping.select("node_id", "flag"))
-    kept = long.join(touched, ["node_id", "flag"], "left_anti")
-    from_var = long.join(
-        F.broadcast(mapping.where(F.col("source_node").isNotNull()).select(
-            F.col("node_id").alias("target"), F.col("flag").alias("target_flag"),
-            F.col("source_node").alias("node_id"), F.col("source_flag").alias("flag"), "negate")),
-        ["node_id", "flag"]).select(
-        "timestamp", F.col("target").alias("node_id"), F.col("target_flag").alias("flag"),
-        F.when(F.col("negate"), ~F.col("v")).otherwise(F.col("v")).alias("v"))
-    from_const = states.select("timestamp", "node_id").join(
-        F.broadcast(mapping.where(F.col("source_node").isNull()).select("node_id", "flag", "constant")),
-        "node_id").select("timestamp", "node_id", "flag", F.col("constant").alias("v"))
-    merged = kept.unionByName(from_var).unionByName(from_const)
-    return merged.groupBy("timestamp", "node_id").agg(
-        F.max(F.when(F.col("flag") == "is_blocked", F.col("v"))).alias("is_blocked"),
-        F.max(F.when(F.col("flag") == "is_starved", F.col("v"))).alias("is_starved"))
+    emit = F.broadcast(spark.createDataFrame(emit_table(edge_rows), EMIT_SCHEMA))
+    sent = states.withColumnRenamed("node_id", "source").join(emit, "source")
+    picked = F.when(F.col("source_flag") == "is_blocked", F.col("is_blocked")).otherwise(F.col("is_starved"))
+    value = F.coalesce(F.col("constant"), F.when(F.col("negate"), ~picked).otherwise(picked))
+    return sent.groupBy("timestamp", "node_id").agg(
+        F.max(F.when(F.col("flag") == "is_blocked", value)).alias("is_blocked"),
+        F.max(F.when(F.col("flag") == "is_starved", value)).alias("is_starved"))
 
 
 def path_positions(paths: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def rule_truths(active: DataFrame, rules: DataFrame, readings: DataFrame) -> Dat
     """Truth of every active, valid rule at every instant against its first reading."""
     good = bounded_broadcast(valid_rules(rules).select(
         "rule_id", "evaluation_node", "metric_id", "data_type", "operator", "min_value",
-        "max_value"))
+        "max_value", "node", "rule_type", "rule_seq", "truth_value"))
     bound = active.join(good, "rule_id")
     firsts = first_readings(readings).withColumnRenamed("node_id", "evaluation_node")
     j = bound.join(firsts, ["timestamp", "evaluation_node", "metric_id"], "left")
@@ -119,57 +119,160 @@ def rule_truths(active: DataFrame, rules: DataFrame, readings: DataFrame) -> Dat
     missing = v.isNull() | bad
     truth = F.when(missing, F.lit(False)).otherwise(F.coalesce(result, F.lit(False)))
     return j.select("timestamp", "rule_id", "value", truth.alias("truth"),
-                    bad.alias("bad_reading"), "use_case_id")
+                    bad.alias("bad_reading"), "use_case_id", "node", "rule_type", "rule_seq",
+                    "truth_value")
+
+
+TRUTH_COLUMNS = ("timestamp", "rule_id", "value", "truth", "bad_reading")
 
 
 _TOKEN = re.compile(r"\s*(\(|\)|[A-Za-z0-9_.\-]+)")
-_WORDS = {"and": "AND", "or": "OR", "not": "NOT", "True": "true", "False": "false"}
 
+# Program words; parentheses never occur in a rule id, so these cannot collide.
+AND, OR, NOT, TRUE, FALSE = "(and)", "(or)", "(not)", "(true)", "(false)"
+_OPERATORS = {"and": (AND, 2), "or": (OR, 1), "not": (NOT, 3)}
+_CONSTANTS = {"True": TRUE, "False": FALSE}
 
-def formula_sql(formula: str, truth_map: str) -> str | None:
-    """Translate a rule formula into a Spark SQL boolean over ``truth_map``.
 
-    Only rule ids, ``and``, ``or``, ``not``, ``True``, ``False`` and
-    parentheses are accepted; anything else returns None (the formula counts
-    as false).  Spark's own precedence (NOT > AND > OR) matches the formula's.
-    """
-    pos, out, depth = 0, [], 0
-    text = formula or ""
-    while pos < len(text):
-        m = _TOKEN.match(text, pos)
+def _tokens(formula: str) -> list[str] | None:
+    pos, out = 0, []
+    while pos < len(formula):
+        m = _TOKEN.match(formula, pos)
         if not m:
-            if text[pos:].strip() == "":
-                break
-            return None
-        tok = m.group(1)
+            return out if formula[pos:].strip() == "" else None
+        out.append(m.group(1))
         pos = m.end()
+    return out
+
+
+def formula_program(formula: str | None) -> list[str] | None:
+    """Postfix program of a rule formula, or None when it is malformed.
+
+    Formulas use rule ids, ``and``, ``or``, ``not``, ``True``, ``False`` and
+    parentheses; ``not`` binds tighter than ``and``, and ``and`` tighter than
+    ``or``.  Converted once per distinct formula on the driver.
+    """
+    tokens = _tokens(formula or "")
+    if not tokens:
+        return None
+    out: list[str] = []
+    ops: list[str] = []
+    expect_operand = True
+    for tok in tokens:
         if tok == "(":
-            depth += 1
-            out.append(tok)
+            if not expect_operand:
+                return None
+            ops.append(tok)
         elif tok == ")":
-            depth -= 1
-            if depth < 0:
+            if expect_operand:
+                return None
+            while ops and ops[-1] != "(":
+                out.append(_OPERATORS[ops.pop()][0])
+            if not ops:
+                return None
+            ops.pop()
+        elif tok == "not":
+            if not expect_operand:
                 return None
-            out.append(tok)
-        elif tok in _WORDS:
-            out.append(_WORDS[tok])
+            ops.append(tok)
+        elif tok in ("and", "or"):
+            if expect_operand:
+                return None
+            prec = _OPERATORS[tok][1]
+            while ops and ops[-1] != "(" and _OPERATORS[ops[-1]][1] >= prec:
+                out.append(_OPERATORS[ops.pop()][0])
+            ops.append(tok)
+            expect_operand = True
         else:
-            out.append(f"coalesce(try_element_at({truth_map}, '{tok}'), false)")
-    if depth != 0 or not out:
+            if not expect_operand:
+                return None
+            out.append(_CONSTANTS.get(tok, tok))
+            expect_operand = False
+            while ops and ops[-1] == "not":
+                out.append(NOT)
+                ops.pop()
+    if expect_operand:
         return None
-    return " ".join(out)
+    while ops:
+        op = ops.pop()
+        if op == "(":
+            return None
+        out.append(_OPERATORS[op][0])
+    return out
+
 
+def run_program(program: Column, truths: Column) -> Column:
+    """Evaluate a postfix program against a map of rule truths with a stack.
 
-def evaluate_formulas(formula: Column, truth_map: str, formulas: list[str]) -> Column:
-    """Boolean value of ``formula`` (a column holding formula text) for each known formula."""
+    One generic expression serves every formula, so plan size does not grow
+    with the number of distinct formulas.  A missing program is false; an id
+    without a truth is false.
+    """
+    empty = F.array().cast("array<boolean>")
+
+    def step(stack: Column, tok: Column) -> Column:
+        n = F.size(stack)
+        top, second = F.element_at(stack, -1), F.element_at(stack, -2)
+        keep1 = F.slice(stack, 1, n - 1)
+        keep2 = F.slice(stack, 1, F.greatest(n - 2, F.lit(0)))
+        value = F.coalesce(F.try_element_at(truths, tok), F.lit(False))
+        return (F.when(tok == AND, F.concat(keep2, F.array(second & top)))
+                .when(tok == OR, F.concat(keep2, F.array(second | top)))
+                .when(tok == NOT, F.concat(keep1, F.array(~top)))
+                .when(tok == TRUE, F.concat(stack, F.array(F.lit(True))))
+                .when(tok == FALSE, F.concat(stack, F.array(F.lit(False))))
+                .otherwise(F.concat(stack, F.array(value))))
+
+    result = F.element_at(F.aggregate(program, empty, step), 1)
+    return F.coalesce(F.when(program.isNotNull(), result), F.lit(False))
+
+
+def program_map(formulas: list[str]) -> Column:
+    """Literal map from formula text to its program; malformed formulas are left out."""
+    entries = []
+    for f in formulas:
+        prog = formula_program(f)
+        if prog is None:
+            log.warning("rule formula %r is malformed and counts as false", f)
+            continue
+        entries.extend([F.lit(f), F.array(*[F.lit(t) for t in prog])])
+    if not entries:
+        return F.create_map().cast("map<string,array<string>>")
+    return F.create_map(*entries)
+
+
+# Up to this many distinct formulas are inlined as one CASE expression; beyond
+# it the generic stack machine keeps the generated code small.
+MAX_INLINE_FORMULAS = 200
+
+
+def formula_sql(formula: str, truth_map: str) -> str | None:
+    """Spark SQL text of a well-formed formula over ``truth_map`` (None when malformed)."""
+    prog = formula_program(formula)
+    if prog is None:
+        return None
+    words = {"and": "AND", "or": "OR", "not": "NOT", "True": "true", "False": "false",
+             "(": "(", ")": ")"}
+    return " ".join(words.get(t, f"coalesce(try_element_at({truth_map}, '{t}'), false)")
+                    for t in _tokens(formula))
+
+
+def evaluate_formulas(formula: Column, truth_map: str, formulas: list[str],
+                      max_inline: int = MAX_INLINE_FORMULAS) -> Column:
+    """Boolean value of ``formula`` (a column holding formula text) over ``truth_map``.
+
+    A malformed or unknown formula is false.
+    """
+    if len(formulas) > max_inline:
+        return run_program(F.try_element_at(program_map(formulas), formula), F.col(truth_map))
     expr = None
     for f in formulas:
         sql = formula_sql(f, truth_map)
-        value = F.expr(sql) if sql else F.lit(False)
         if sql is None:
             log.warning("rule formula %r is malformed and counts as false", f)
-        expr = (F.when(formula == F.lit(f), value) if expr is None
-                else expr.when(formula == F.lit(f), value))
+            continue
+        expr = (F.when(formula == F.lit(f), F.expr(sql)) if expr is None
+                else expr.when(formula == F.lit(f), F.expr(sql)))
     return F.lit(False) if expr is None else F.coalesce(expr, F.lit(False))
 
 
@@ -180,35 +283,40 @@ def graph_nodes(links: DataFrame) -> DataFrame:
     return ends.distinct()
 
 
-def first_formulas(active: DataFrame, rules: DataFrame) -> DataFrame:
-    """Formula of each node's first active valid rule per state type and instant."""
-    good = bounded_broadcast(valid_rules(rules).select("rule_id", "node", "rule_type", "rule_seq",
-                                                       "truth_value"))
-    j = active.join(good, "rule_id")
-    return j.groupBy("timestamp", F.col("node").alias("node_id")).agg(*[
-        F.min_by(F.when(F.col("rule_type") == t, F.col("truth_value")),
-                 F.when(F.col("rule_type") == t, F.col("rule_seq"))).alias(f"{t.lower()}_formula")
-        for t in STATE_TYPES])
-
-
-def node_states(moments: DataFrame, truths: DataFrame, active: DataFrame, rules: DataFrame,
+def node_states(moments: DataFrame, truths: DataFrame, rules: DataFrame,
                 links: DataFrame) -> DataFrame:
     """Blocked/starved verdict per instant and graph node; starved wins when both hold.
 
-    ``truths`` is the output of :func:`rule_truths` (it carries ``use_case_id``).
+    ``truths`` is the output of :func:`rule_truths`, which carries each rule's
+    node, type, order and formula.  One aggregation per (use case, instant)
+    gathers the truth map and the candidate rules; the graph's nodes come from
+    a broadcast per-use-case list, and each node takes the formula of its
+    first candidate of each type.
     """
-    nodes = bounded_broadcast(graph_nodes(links))
-    grid = moments.join(nodes, "use_case_id")
-    tm = (truths.groupBy("use_case_id", "timestamp")
-          .agg(F.map_from_entries(F.collect_list(F.struct("rule_id", "truth"))).alias("__truths")))
-    forms = first_formulas(active, rules)
-    j = (grid.join(forms, ["timestamp", "node_id"], "left")
-         .join(tm, ["use_case_id", "timestamp"], "left"))
+    entry = F.struct("rule_id", "truth")
+    cand = F.struct("node", "rule_type", "rule_seq", "truth_value")
+    rows = truths.select("use_case_id", "timestamp", entry.alias("t"), cand.alias("r"))
+    blank = moments.select("use_case_id", "timestamp",
+                           F.lit(None).cast("struct<rule_id:string,truth:boolean>").alias("t"),
+                           F.lit(None).cast("struct<node:string,rule_type:string,rule_seq:bigint,"
+                                            "truth_value:string>").alias("r"))
+    per_instant = rows.unionByName(blank).groupBy("use_case_id", "timestamp").agg(
+        F.map_from_entries(F.collect_list("t")).alias("__truths"),
+        F.collect_list("r").alias("__rules"))
+    nodes = bounded_broadcast(graph_nodes(links).groupBy("use_case_id").agg(
+        F.array_sort(F.collect_set("node_id")).alias("__nodes")))
+    x = per_instant.join(nodes, "use_case_id").select(
+        "timestamp", "__truths", "__rules", F.explode("__nodes").alias("node_id"))
+
+    def first_formula(kind: str) -> Column:
+        mine = F.filter("__rules", lambda r: (r["node"] == F.col("node_id")) & (r["rule_type"] == kind))
+        return F.array_min(mine)["truth_value"]
+
     texts = sorted({r.truth_value for r in bounded_collect(
         valid_rules(rules).select("truth_value").distinct()) if r.truth_value is not None})
-    blocked = evaluate_formulas(F.col("blocked_formula"), "__truths", texts)
-    starved = evaluate_formulas(F.col("starved_formula"), "__truths", texts)
-    out = j.select("timestamp", "node_id", blocked.alias("b"), starved.alias("is_starved"))
+    blocked = evaluate_formulas(first_formula("BLOCKED"), "__truths", texts)
+    starved = evaluate_formulas(first_formula("STARVED"), "__truths", texts)
+    out = x.select("timestamp", "node_id", blocked.alias("b"), starved.alias("is_starved"))
     return out.select("timestamp", "node_id", (F.col("b") & ~F.col("is_starved")).alias("is_blocked"),
                       "is_starved")
 

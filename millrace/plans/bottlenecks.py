@@ -36,32 +36,39 @@ def validate_rules(spark: SparkSession, root: str) -> DataFrame:
     return ru.validate_rules(_rules(spark, root))
 
 
-def _active(spark: SparkSession, root: str) -> DataFrame:
-    return ru.active_rules(ru.instants(_readings(spark, root)), _rules(spark, root))
+class _Rules:
+    """The shared pieces of rule evaluation, built once per job so that every
+    branch of a composed plan reuses the same exchanges."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.rules = _rules(spark, root)
+        self.readings = _readings(spark, root)
+        self.links = _links(spark, root)
+        self.moments = ru.instants(self.readings)
+        self.active = ru.active_rules(self.moments, self.rules)
+        self.truths = ru.rule_truths(self.active, self.rules, self.readings)
 
-def active_rules(spark: SparkSession, root: str) -> DataFrame:
-    return _active(spark, root)
+    def states(self) -> DataFrame:
+        return ru.node_states(self.moments, self.truths, self.rules, self.links)
+
+    def evidence(self) -> DataFrame:
+        return ru.rule_evidence(self.truths.select(*ru.TRUTH_COLUMNS), self.rules)
 
 
-def _truths(spark: SparkSession, root: str) -> DataFrame:
-    return ru.rule_truths(_active(spark, root), _rules(spark, root), _readings(spark, root))
+def active_rules(spark: SparkSession, root: str) -> DataFrame:
+    return _Rules(spark, root).active
 
 
 def rule_truths(spark: SparkSession, root: str) -> DataFrame:
-    return _truths(spark, root).drop("use_case_id")
+    return _Rules(spark, root).truths.select(*ru.TRUTH_COLUMNS)
 
 
 def node_states(spark: SparkSession, root: str) -> DataFrame:
-    rules, readings = _rules(spark, root), _readings(spark, root)
-    moments = ru.instants(readings)
-    active = ru.active_rules(moments, rules)
-    truths = ru.rule_truths(active, rules, readings)
-    return ru.node_states(moments, truths, active, rules, _links(spark, root))
+    return _Rules(spark, root).states()
 
 
 def rule_evidence(spark: SparkSession, root: str) -> DataFrame:
-    return ru.rule_evidence(rule_truths(spark, root), _rules(spark, root))
+    return _Rules(spark, root).evidence()
 
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -92,13 +99,21 @@ def daily_bottleneck_counts(spark: SparkSession, root: str) -> DataFrame:
     return gr.daily_bottleneck_counts(gr.neighbour_frame(_status(spark, root), _links(spark, root)))
 
 
+def _resolved(spark: SparkSession, r: _Rules) -> DataFrame:
+    return gr.resolve_inactive(spark, r.states(), r.links)
+
+
+def _on_paths(spark: SparkSession, root: str, r: _Rules) -> DataFrame:
+    return gr.path_states(_resolved(spark, r), read_table(spark, root, "graph_paths"))
+
+
 def resolve_inactive(spark: SparkSession, root: str) -> DataFrame:
-    return gr.resolve_inactive(spark, node_states(spark, root), _links(spark, root)) \
-        .select("timestamp", "node_id", "is_blocked", "is_starved")
+    return _resolved(spark, _Rules(spark, root)).select("timestamp", "node_id", "is_blocked",
+                                                        "is_starved")
 
 
 def path_states(spark: SparkSession, root: str) -> DataFrame:
-    return gr.path_states(resolve_inactive(spark, root), read_table(spark, root, "graph_paths"))
+    return _on_paths(spark, root, _Rules(spark, root))
 
 
 def path_pressure(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +128,8 @@ def path_bottleneck(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bottleneck_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return gr.with_reasons(gr.path_pressure(path_states(spark, root)), rule_evidence(spark, root)) \
+    r = _Rules(spark, root)
+    return gr.with_reasons(gr.path_pressure(_on_paths(spark, root, r)), r.evidence()) \
         .select("timestamp", "path_id", "position", "node_id", "bottleneck_desc")
 
 
@@ -128,7 +144,8 @@ def report_rule_problems(spark: SparkSession, root: str) -> list[tuple[str, str]
 def detect_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
     """Bottleneck of every path at every instant, from readings, rules, edges and paths."""
     report_rule_problems(spark, root)
-    return gr.detect_bottlenecks(path_states(spark, root), rule_evidence(spark, root))
+    r = _Rules(spark, root)
+    return gr.detect_bottlenecks(_on_paths(spark, root, r), r.evidence())
 
 
 def write_bottlenecks(df: DataFrame, path: str) -> None:
