@@ -44,9 +44,17 @@ def whole_seconds(ts: str | Column) -> Column:
     return F.unix_seconds(col(ts))
 
 
+ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
 def parse_iso_utc(text: str | Column) -> Column:
-    """ISO-8601 text such as ``2024-01-01T00:00:00Z`` to a timestamp, null when malformed."""
-    return F.try_to_timestamp(col(text), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    """ISO-8601 text with an explicit zone (``2024-01-01T00:00:00Z``) to a timestamp.
+
+    Text without a zone is rejected rather than read in the session zone; any
+    malformed text gives null.
+    """
+    c = col(text)
+    return F.when(c.rlike(ISO_WITH_ZONE), c.try_cast("timestamp"))
 
 
 def parse_us_date(text: str | Column) -> Column:

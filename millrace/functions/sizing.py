@@ -52,3 +52,16 @@ def bounded_collect(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"configuration table exceeds {max_rows} rows; refusing to collect it")
     return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer splits than cores.
+
+    Used before CPU-heavy per-row work (JSON decoding) on small inputs stored
+    as a few large row groups; a large input already has more splits than
+    cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -67,26 +67,38 @@ def _looks_like_object(value: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def _decoded(envelopes: DataFrame, topic: str) -> DataFrame:
+def _valid_payloads(topic: str) -> Column:
+    """A one-element array holding the decoded payload when it is valid, else empty.
+
+    The payload is parsed exactly once per message: the checks run on the
+    parsed struct inside ``filter``, so the optimizer cannot split them into
+    separate per-field parses pushed below the projection.
+    """
     schema, required = TOPICS[topic]
-    msgs = envelopes.where(F.col("topic") == F.lit(topic))
-    payload = F.from_json(F.col("value"), schema)
-    ok = _looks_like_object(F.col("value"))
-    for field in required:
-        ok = ok & payload[field].isNotNull()
-    return msgs.select("*", payload.alias("p"), F.coalesce(ok, F.lit(False)).alias("__ok"))
+    shaped = _looks_like_object(F.col("value"))
+
+    def valid(p: Column) -> Column:
+        ok = shaped
+        for field in required:
+            ok = ok & p[field].isNotNull()
+        return F.coalesce(ok, F.lit(False))
+
+    return F.filter(F.array(F.from_json(F.col("value"), schema)), valid)
 
 
 def decode_topic(envelopes: DataFrame, topic: str) -> DataFrame:
     """Decoded payloads of one topic with delivery coordinates; bad payloads are dropped."""
-    return (_decoded(envelopes, topic).where("__ok")
-            .select("p.*", "partition", "offset", F.col("timestamp").alias("delivered_ms")))
+    msgs = envelopes.where(F.col("topic") == F.lit(topic))
+    return (msgs.select(F.explode(_valid_payloads(topic)).alias("p"), "partition", "offset",
+                        F.col("timestamp").alias("delivered_ms"))
+            .select("p.*", "partition", "offset", "delivered_ms"))
 
 
 def bad_messages(envelopes: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset) of a known-topic message that cannot be decoded."""
     parts = [
-        _decoded(envelopes, topic).where(~F.col("__ok"))
+        envelopes.where(F.col("topic") == F.lit(topic))
+        .where(F.size(_valid_payloads(topic)) == 0)
         .select("topic", "partition", "offset", "key", "value")
         for topic in TOPICS
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import telemetry as tel
+from millrace.functions.sizing import spread
 from millrace.operators.checks import diff_tables
 from millrace.sources.tables import read_table
 
@@ -19,7 +20,7 @@ from millrace.sources.tables import read_table
 def _envelopes(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
     env = read_table(spark, root, "envelopes", ["key", "value", "topic", "partition", "offset",
                                                 "timestamp"])
-    return env.where(F.col("topic") == topic) if topic else env
+    return spread(env.where(F.col("topic") == topic) if topic else env)
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
