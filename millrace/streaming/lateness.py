@@ -16,27 +16,34 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import epoch_millis_to_ts, parse_iso_utc
 from millrace.operators.telemetry import decode_topic
 
-SLICES_PER_BLOCK = 4096
+BLOCK_SECONDS = 3600
 
 
 def late_heart_rate(envelopes: DataFrame, delay_seconds: int = 30, trigger_seconds: int = 5) -> DataFrame:
-    """Heart-rate messages older than the watermark at their delivery, with that watermark."""
+    """Heart-rate messages older than the watermark at their delivery, with that watermark.
+
+    Messages are partitioned by hour-long delivery blocks: a range window gives
+    the largest event time of earlier slices in the same block, and a small
+    per-block table (one row per delivery hour, however much data) carries the
+    largest event time of all earlier blocks.  Both come from one shuffle of
+    the decoded messages.
+    """
+    slices_per_block = max(1, BLOCK_SECONDS // trigger_seconds)
     msgs = (decode_topic(envelopes, "bpm")
             .withColumn("event_time", parse_iso_utc("time"))
             .where(F.col("event_time").isNotNull())
             .withColumn("slice", F.floor(F.col("delivered_ms") / F.lit(trigger_seconds * 1000)))
-            .withColumn("block", F.floor(F.col("slice") / F.lit(SLICES_PER_BLOCK))))
-    slices = msgs.groupBy("block", "slice").agg(F.max("event_time").alias("slice_max"))
-    within = Window.partitionBy("block").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("before_in_block", F.max("slice_max").over(within))
-    blocks = slices.groupBy("block").agg(F.max("slice_max").alias("block_max"))
+            .withColumn("block", F.floor(F.col("slice") / F.lit(slices_per_block))))
+    earlier = Window.partitionBy("block").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
+    m = (msgs.withColumn("before_in_block", F.max("event_time").over(earlier))
+         .withColumn("block_max", F.max("event_time").over(Window.partitionBy("block"))))
+    blocks = m.groupBy("block").agg(F.max("block_max").alias("block_max"))
     across = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("before_block", F.max("block_max").over(across)).drop("block_max")
-    marks = slices.join(blocks, "block").select(
-        "block", "slice",
-        (F.greatest("before_in_block", "before_block")
-         - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))).alias("watermark"))
-    late = msgs.join(marks, ["block", "slice"]).where(F.col("event_time") < F.col("watermark"))
+    blocks = blocks.select("block", F.max("block_max").over(across).alias("before_block"))
+    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    marked = m.join(blocks, "block").withColumn(
+        "watermark", F.greatest("before_in_block", "before_block") - delay)
+    late = marked.where(F.col("event_time") < F.col("watermark"))
     return late.select("partition", "offset", "device_id", "event_time",
                        epoch_millis_to_ts("delivered_ms").alias("delivered"), "watermark",
                        "heartrate").dropDuplicates(["partition", "offset"])
