@@ -59,6 +59,14 @@ TOPICS: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
 COUNTED_UPDATES = ("new", "update")
 
 SESSION_KEY = ("user_id", "workout_id", "session_id")
+
+# Offsets below 2**40 per log partition keep (partition, offset) order in one long.
+OFFSET_BITS = 40
+
+
+def delivery_order(partition: str = "partition", offset: str = "offset") -> Column:
+    """(partition, offset) as one long with the same order, so picks stay hash-aggregatable."""
+    return F.shiftleft(F.col(partition), OFFSET_BITS) + F.col(offset)
 DEFAULT_AS_OF = "2025-01-01"
 
 
@@ -169,7 +177,7 @@ def heart_rate_readings(envelopes: DataFrame) -> DataFrame:
             .withColumn("time", parse_iso_utc("time"))
             .where(F.col("time").isNotNull()))
     readings = msgs.groupBy("device_id", "time").agg(
-        F.min_by("heartrate", F.struct("partition", "offset")).alias("heartrate"))
+        F.min_by("heartrate", delivery_order()).alias("heartrate"))
     return readings.select("device_id", "time", "heartrate",
                            flag_valid("heartrate").alias("valid"))
 
