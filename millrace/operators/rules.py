@@ -314,9 +314,13 @@ def node_states(moments: DataFrame, truths: DataFrame, rules: DataFrame,
 
     texts = sorted({r.truth_value for r in bounded_collect(
         valid_rules(rules).select("truth_value").distinct()) if r.truth_value is not None})
-    blocked = evaluate_formulas(first_formula("BLOCKED"), "__truths", texts)
-    starved = evaluate_formulas(first_formula("STARVED"), "__truths", texts)
-    out = x.select("timestamp", "node_id", blocked.alias("b"), starved.alias("is_starved"))
+    # Pick the formulas in a projection of their own so the evaluation below,
+    # which compares them once per known formula, reads a plain column.
+    picked = x.select("timestamp", "node_id", "__truths",
+                      first_formula("BLOCKED").alias("__bf"), first_formula("STARVED").alias("__sf"))
+    blocked = evaluate_formulas(F.col("__bf"), "__truths", texts)
+    starved = evaluate_formulas(F.col("__sf"), "__truths", texts)
+    out = picked.select("timestamp", "node_id", blocked.alias("b"), starved.alias("is_starved"))
     return out.select("timestamp", "node_id", (F.col("b") & ~F.col("is_starved")).alias("is_blocked"),
                       "is_starved")
 

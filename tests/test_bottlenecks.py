@@ -162,3 +162,42 @@ def test_detect_bottlenecks_matches_model(spark, data_dir):
     assert set(got) == set(want)
     for k in want:
         assert got[k] == want[k], k
+
+
+def test_rule_evidence_matches_model(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    rules = pd.read_parquet(f"{root}/node_rules.parquet")
+    readings = pd.read_parquet(f"{root}/metric_readings.parquet")
+    rules["uc"] = rules.node.str.split("_").str[0]
+    readings["uc"] = readings.node_id.str.split("_").str[0]
+    stamps = sorted(readings.timestamp.unique())
+    sample = [pd.Timestamp(x) for x in stamps[:: max(1, len(stamps) // 25)]]
+    want = {}
+    for t in sample:
+        at = readings[readings.timestamp == t]
+        for uc in sorted(at.uc.unique()):
+            act = rules[(rules.uc == uc) & (rules.active_window_start <= t) & (t < rules.active_window_end)]
+            act = act[[_valid(r) for r in act.itertuples()]].sort_values("rule_seq")
+            for (node, typ), g in act.groupby(["node", "rule_type"]):
+                truths, ops, vals, bounds, held = {}, {}, {}, {}, []
+                for r in g.sort_values("rule_seq").itertuples():
+                    m = at[(at.node_id == r.evaluation_node) & (at.metric_id == r.metric_id)]
+                    v = None if m.empty else m.sort_values("seq").metric_value.iloc[0]
+                    truths[r.rule_id] = _truth(r, v)
+                    ops[r.rule_id] = r.operator
+                    vals[r.rule_id] = v
+                    bounds[r.rule_id] = f"{r.min_value};{'' if r.max_value is None else r.max_value}"
+                    if truths[r.rule_id]:
+                        held.append((r.rule_id, r.rule_explanation, r.short_rule_desc))
+                formula = g.sort_values("rule_seq").truth_value.iloc[0]
+                want[(t, node, typ)] = (formula, truths, ops, vals, bounds, held)
+    df = bp.rule_evidence(spark, root).where(
+        "timestamp in (" + ",".join(f"timestamp'{s.strftime('%Y-%m-%d %H:%M:%S')}'" for s in sample) + ")")
+    got = {}
+    for r in df.collect():
+        key = (pd.Timestamp(r.timestamp, tz="UTC"), r.node_id, r.rule_type)
+        got[key] = (r.formula, dict(r.truths), dict(r.operators), dict(r["values"]), dict(r.bounds),
+                    [tuple(h) for h in r.held])
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == want[k], k
