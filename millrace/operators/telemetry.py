@@ -117,6 +117,17 @@ def bad_messages(envelopes: DataFrame) -> DataFrame:
             .agg(F.first("key").alias("key"), F.first("value").alias("value")))
 
 
+def enrich_calendar(envelopes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the UTC delivery ``date`` and its ``week_part``; both null outside the calendar.
+
+    The calendar has one row per date, a size fixed by its span, so it is broadcast.
+    """
+    cal = F.broadcast(calendar.select(F.col("date").alias("__cal_date"), F.col("week_part")))
+    day = utc_date(F.timestamp_millis(F.col("timestamp")))
+    joined = envelopes.withColumn("__day", day).join(cal, F.col("__day") == F.col("__cal_date"), "left")
+    return joined.withColumn("date", F.col("__cal_date")).drop("__day", "__cal_date")
+
+
 def earliest_registrations(registrations: DataFrame) -> DataFrame:
     """One row per user: the registration with the earliest time (null last), then smallest device."""
     ts = F.col("registration_timestamp")
