@@ -326,3 +326,42 @@ SELECT node_id,
        avg(rolling_max / rolling_trend) FILTER (WHERE year(timestamp) >= 2024) AS mean_max_trend_ratio
 FROM j GROUP BY node_id
 """
+
+
+def _wide_stats() -> str:
+    cols = []
+    for stat in ("mean", "first_quartile", "median", "third_quartile", "max", "std", "sem"):
+        for attr in ("constrained", "ratio", "unconstrained"):
+            cols.append(f"max({stat}) FILTER (WHERE attr_name = '{attr}') AS {stat}_{attr}")
+    return f"""
+SELECT node_id, period, {', '.join(cols)}
+FROM ({PERIOD_STATS_SQL}) s WHERE attr_name IN ('constrained', 'ratio', 'unconstrained')
+GROUP BY node_id, period
+"""
+
+
+_REPORT_STAT_COLUMNS = ", ".join(
+    f"{stat}_{attr}" for stat in ("mean", "first_quartile", "median", "third_quartile", "max",
+                                  "std", "sem")
+    for attr in ("constrained", "ratio", "unconstrained"))
+
+_REPORT_TAIL = ("impact_tons, impact_tons_upper, impact_tons_lower, impact, impact_upper, "
+                "impact_lower, annual_mean_constrained, annual_mean_unconstrained, "
+                "annual_mean_upper_constrained, annual_mean_upper_unconstrained, "
+                "annual_mean_lower_constrained, annual_mean_lower_unconstrained, "
+                "days_fully_blocked, days_partially_blocked, days_fully_starved, "
+                "days_partially_starved, total_num_days")
+
+FLOW_REPORT_SQL = f"""
+SELECT i.node_id, i.period, {_REPORT_STAT_COLUMNS}, {_REPORT_TAIL},
+       CAST(NULL AS DOUBLE) AS mean_days_to_empty, CAST(NULL AS DOUBLE) AS mean_days_to_full
+FROM ({CONSTRAINT_IMPACT_SQL}) i
+LEFT JOIN ({_wide_stats()}) w USING (node_id, period)
+LEFT JOIN (SELECT * FROM ({ANNUAL_BANDS_SQL}) a UNION ALL SELECT * FROM ({SEASONAL_BANDS_SQL}) b) bands
+  USING (node_id, period)
+LEFT JOIN ({BLOCKED_STARVED_DAYS_SQL}) d USING (node_id, period)
+UNION ALL
+SELECT node_id, period, {', '.join('NULL' for _ in range(21))}, {', '.join('NULL' for _ in range(17))},
+       mean_days_to_empty, mean_days_to_full
+FROM ({INVENTORY_COVER_SQL}) c
+"""

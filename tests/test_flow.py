@@ -27,6 +27,7 @@ CASES = [
     ("centered_trend", sql.CENTERED_TREND_SQL),
     ("seasonal_components", sql.SEASONAL_COMPONENTS_SQL),
     ("trend_ratios", sql.TREND_RATIOS_SQL),
+    ("flow_report", sql.FLOW_REPORT_SQL),
 ]
 
 
