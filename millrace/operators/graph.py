@@ -238,23 +238,40 @@ def with_bottleneck(pressure: DataFrame) -> DataFrame:
                                                            F.lit(False)))
 
 
-def with_reasons(pressure: DataFrame, evidence: DataFrame) -> DataFrame:
-    """bottleneck_desc: next node's STARVED held rules, then previous node's BLOCKED held rules."""
+def attach_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add each row's own STARVED and BLOCKED held-rule lists (``__sh``, ``__bh``).
+
+    Done before the path windows so that the windows and this join do not need
+    two different shuffles of the path rows.
+    """
     ev = evidence.groupBy("timestamp", "node_id").agg(
         F.first(F.when(F.col("rule_type") == "STARVED", F.col("held")), ignorenulls=True).alias("__sh"),
         F.first(F.when(F.col("rule_type") == "BLOCKED", F.col("held")), ignorenulls=True).alias("__bh"))
+    return rows.join(ev, ["timestamp", "node_id"], "left")
+
+
+def reasons_from_evidence(pressure: DataFrame) -> DataFrame:
+    """bottleneck_desc: next node's STARVED held rules, then previous node's BLOCKED held rules.
+
+    ``pressure`` must carry the columns added by :func:`attach_evidence`.
+    """
     w = _path_window()
     empty = F.array().cast(HELD_TYPE)
-    j = pressure.join(ev, ["timestamp", "node_id"], "left")
     desc = F.concat(
         F.when(F.col("starving_downstream"), F.coalesce(F.lead("__sh").over(w), empty)).otherwise(empty),
         F.when(F.col("blocking_upstream"), F.coalesce(F.lag("__bh").over(w), empty)).otherwise(empty))
-    return j.withColumn("bottleneck_desc", desc).drop("__sh", "__bh")
+    return pressure.withColumn("bottleneck_desc", desc).drop("__sh", "__bh")
+
+
+def with_reasons(pressure: DataFrame, evidence: DataFrame) -> DataFrame:
+    """bottleneck_desc for rows that already have their pressure flags."""
+    return reasons_from_evidence(attach_evidence(pressure, evidence))
 
 
 def detect_bottlenecks(states_on_paths: DataFrame, evidence: DataFrame) -> DataFrame:
     """Bottleneck of every path at every instant, with pressure states and reasons."""
-    on_path = with_reasons(with_bottleneck(path_pressure(states_on_paths)), evidence)
+    paths = attach_evidence(states_on_paths.where(F.col("path_id").isNotNull()), evidence)
+    on_path = reasons_from_evidence(with_bottleneck(path_pressure(paths)))
     off_path = states_on_paths.where(F.col("path_id").isNull()).select(
         "timestamp", "path_id", "path_weight", "position", "node_id", "is_blocked", "is_starved",
         F.lit(False).alias("starving_downstream"), F.lit(False).alias("blocking_upstream"),

@@ -129,7 +129,8 @@ def path_bottleneck(spark: SparkSession, root: str) -> DataFrame:
 
 def bottleneck_reasons(spark: SparkSession, root: str) -> DataFrame:
     r = _Rules(spark, root)
-    return gr.with_reasons(gr.path_pressure(_on_paths(spark, root, r)), r.evidence()) \
+    rows = gr.attach_evidence(_on_paths(spark, root, r).where("path_id IS NOT NULL"), r.evidence())
+    return gr.reasons_from_evidence(gr.path_pressure(rows)) \
         .select("timestamp", "path_id", "position", "node_id", "bottleneck_desc")
 
 
