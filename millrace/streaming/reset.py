@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from millrace.streaming.catalog import drop_database
 from millrace.streaming.pipeline import REPORTED, TelemetryPipeline
 
 
 def reset_database(spark: SparkSession, pipeline: TelemetryPipeline, database: str) -> TelemetryPipeline:
-    """Stop the pipeline, drop its views and return a pipeline on a fresh, empty workspace.
+    """Stop the pipeline, drop its database and views, and return a pipeline on a fresh,
+    empty workspace.
 
     Tables and checkpoints live in generation folders: the fresh pipeline gets a
     new generation next to the old one, so a restart begins with empty tables
@@ -20,6 +22,7 @@ def reset_database(spark: SparkSession, pipeline: TelemetryPipeline, database: s
     pipeline.stop()
     for n in (*REPORTED, "gym_summary"):
         spark.catalog.dropTempView(f"{database}_{n}")
+    drop_database(spark, database)
     base = pipeline.workspace.rstrip("/")
     parent = base.rsplit("/", 1)[0]
     fresh = TelemetryPipeline(spark, pipeline.landing, f"{parent}/generation-{uuid.uuid4().hex[:12]}",
