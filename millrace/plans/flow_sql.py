@@ -365,3 +365,38 @@ SELECT node_id, period, {', '.join('NULL' for _ in range(21))}, {', '.join('NULL
        mean_days_to_empty, mean_days_to_full
 FROM ({INVENTORY_COVER_SQL}) c
 """
+
+NODE_PROFILE_SQL = f"""
+WITH s AS ({SEASONAL_COMPONENTS_SQL}),
+n AS (SELECT node_id, count(*) AS n FROM s GROUP BY node_id),
+sp AS (SELECT s.node_id,
+              quantile_cont(s.trend, 0.5) FILTER (WHERE s.position >= n.n - 60) AS smoothed_trend,
+              avg(s.residual) AS residual_mean, stddev_samp(s.residual) AS residual_std,
+              list(s.seasonal ORDER BY s.position) FILTER (WHERE s.position < 365) AS seasonal_pattern
+       FROM s JOIN n USING (node_id) GROUP BY s.node_id),
+f AS (SELECT node_id, lower(node_type) = 'transformation' AS is_stage FROM flow_nodes)
+SELECT f.node_id, f.is_stage,
+       CASE WHEN f.is_stage THEN y.hist_max_prod END AS hist_max_prod,
+       CASE WHEN f.is_stage THEN sp.smoothed_trend END AS smoothed_trend,
+       CASE WHEN f.is_stage THEN r.mean_trend_mean_ratio END AS mean_trend_mean_ratio,
+       CASE WHEN f.is_stage THEN r.mean_max_trend_ratio END AS mean_max_trend_ratio,
+       CASE WHEN f.is_stage THEN sp.residual_mean END AS residual_mean,
+       CASE WHEN f.is_stage THEN sp.residual_std END AS residual_std,
+       CASE WHEN f.is_stage THEN sp.seasonal_pattern END AS seasonal_pattern,
+       CASE WHEN f.is_stage THEN y.ratio_mean END AS ratio_mean,
+       CASE WHEN f.is_stage THEN y.ratio_std END AS ratio_std,
+       CASE WHEN NOT f.is_stage THEN b.live_size END AS live_size,
+       CASE WHEN NOT f.is_stage THEN b.sp_size END AS sp_size
+FROM f LEFT JOIN ({YIELD_STATS_SQL}) y USING (node_id)
+LEFT JOIN sp USING (node_id)
+LEFT JOIN ({TREND_RATIOS_SQL}) r USING (node_id)
+LEFT JOIN ({BUFFER_PROFILE_SQL}) b USING (node_id)
+"""
+
+BASELINE_PROJECTION_SQL = f"""
+SELECT p.node_id, CAST(t.k AS INTEGER) AS step,
+       least(greatest(p.smoothed_trend + p.seasonal_pattern[((t.k - 1) % 365) + 1] + p.residual_mean,
+                      0.0), p.hist_max_prod) AS projected_tons
+FROM ({NODE_PROFILE_SQL}) p, generate_series(1, 365) t(k)
+WHERE p.is_stage AND p.smoothed_trend IS NOT NULL
+"""

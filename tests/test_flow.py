@@ -28,6 +28,8 @@ CASES = [
     ("seasonal_components", sql.SEASONAL_COMPONENTS_SQL),
     ("trend_ratios", sql.TREND_RATIOS_SQL),
     ("flow_report", sql.FLOW_REPORT_SQL),
+    ("node_profile", sql.NODE_PROFILE_SQL),
+    ("baseline_projection", sql.BASELINE_PROJECTION_SQL),
 ]
 
 
