@@ -223,7 +223,7 @@ def forecast_downtime(model: DataFrame, series: DataFrame, horizon: int = 365,
 
     path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)["out"]
     rows = m.select("node_id", F.posexplode(path).alias("i", "f"))
-    prob = F.least(F.greatest(F.col("f"), F.lit(0.0)), F.lit(1.0))
+    prob = F.when(F.col("f").isNotNull(), F.least(F.greatest(F.col("f"), F.lit(0.0)), F.lit(1.0)))
     return rows.select("node_id", (F.col("i") + 1).cast("int").alias("step"), prob.alias("probability"))
 
 

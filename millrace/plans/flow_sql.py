@@ -400,3 +400,56 @@ SELECT p.node_id, CAST(t.k AS INTEGER) AS step,
 FROM ({NODE_PROFILE_SQL}) p, generate_series(1, 365) t(k)
 WHERE p.is_stage AND p.smoothed_trend IS NOT NULL
 """
+
+_DOWNTIME_SERIES = f"""
+SELECT node_id, y, t, n,
+       lag(y, 1) OVER (PARTITION BY node_id ORDER BY t) AS y1,
+       lag(y, 2) OVER (PARTITION BY node_id ORDER BY t) AS y2
+FROM (SELECT node_id, CAST(CASE WHEN input_tons = 0 THEN 1 ELSE 0 END AS DOUBLE) AS y,
+             row_number() OVER (PARTITION BY node_id ORDER BY timestamp) - 1 AS t,
+             count(*) OVER (PARTITION BY node_id) AS n
+      FROM ({CLEAN_THROUGHPUT_SQL}) c) s
+"""
+
+FIT_DOWNTIME_SQL = f"""
+WITH slot AS (
+  SELECT node_id, t % 365 AS slot, count(*) AS k, sum(y) AS sy, sum(y1) AS sa, sum(y2) AS sb,
+         sum(y1 * y1) AS saa, sum(y2 * y2) AS sbb, sum(y1 * y2) AS sab, sum(y1 * y) AS say,
+         sum(y2 * y) AS sby
+  FROM ({_DOWNTIME_SERIES}) d WHERE y2 IS NOT NULL GROUP BY node_id, slot),
+m AS (
+  SELECT node_id, sum(saa - sa * sa / k) AS maa, sum(sbb - sb * sb / k) AS mbb,
+         sum(sab - sa * sb / k) AS mab, sum(say - sa * sy / k) AS may, sum(sby - sb * sy / k) AS mby
+  FROM slot GROUP BY node_id),
+p AS (
+  SELECT node_id,
+         CASE WHEN maa > 0 AND mbb > 0 AND maa * mbb - mab * mab > 1e-12 * maa * mbb
+              THEN (may * mbb - mby * mab) / (maa * mbb - mab * mab) ELSE 0.0 END AS phi1,
+         CASE WHEN maa > 0 AND mbb > 0 AND maa * mbb - mab * mab > 1e-12 * maa * mbb
+              THEN (mby * maa - may * mab) / (maa * mbb - mab * mab) ELSE 0.0 END AS phi2
+  FROM m),
+c AS (SELECT slot.node_id, slot.slot, (sy - p.phi1 * sa - p.phi2 * sb) / k AS c
+      FROM slot JOIN p USING (node_id)),
+lens AS (SELECT node_id, max(n) AS n_rows FROM ({_DOWNTIME_SERIES}) d GROUP BY node_id),
+grid AS (SELECT lens.node_id, g.s FROM lens, generate_series(0, 364) g(s))
+SELECT lens.node_id, coalesce(p.phi1, 0.0) AS phi1, coalesce(p.phi2, 0.0) AS phi2,
+       (SELECT list(c.c ORDER BY grid.s) FROM grid LEFT JOIN c ON c.node_id = grid.node_id
+          AND c.slot = grid.s WHERE grid.node_id = lens.node_id) AS slot_constants,
+       lens.n_rows
+FROM lens LEFT JOIN p USING (node_id)
+"""
+
+FORECAST_DOWNTIME_SQL = f"""
+WITH RECURSIVE model AS ({FIT_DOWNTIME_SQL}),
+last AS (SELECT node_id, max(y) FILTER (WHERE t = n - 1) AS v1, max(y) FILTER (WHERE t = n - 2) AS v2
+         FROM ({_DOWNTIME_SERIES}) d GROUP BY node_id),
+f(node_id, k, cur, prev) AS (
+  SELECT node_id, 0, CAST(v1 AS DOUBLE), CAST(v2 AS DOUBLE) FROM last
+  UNION ALL
+  SELECT f.node_id, f.k + 1,
+         m.phi1 * f.cur + m.phi2 * f.prev + m.slot_constants[((m.n_rows + f.k) % 365) + 1], f.cur
+  FROM f JOIN model m ON m.node_id = f.node_id WHERE f.k < 365)
+SELECT node_id, CAST(k AS INTEGER) AS step,
+       CASE WHEN cur IS NOT NULL THEN least(greatest(cur, 0.0), 1.0) END AS probability
+FROM f WHERE k >= 1
+"""

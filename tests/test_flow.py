@@ -30,6 +30,8 @@ CASES = [
     ("flow_report", sql.FLOW_REPORT_SQL),
     ("node_profile", sql.NODE_PROFILE_SQL),
     ("baseline_projection", sql.BASELINE_PROJECTION_SQL),
+    ("fit_downtime", sql.FIT_DOWNTIME_SQL),
+    ("forecast_downtime", sql.FORECAST_DOWNTIME_SQL),
 ]
 
 
