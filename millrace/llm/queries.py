@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm import near_duplicates as near
 from millrace.llm import piece_codec, quality, sharding, token_count, token_files
 from millrace.session import new_work_dir
 
@@ -24,6 +25,11 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies each document belongs to, and which one of them to keep."""
+    return near.near_duplicates(_documents(spark, root))
+
+
 def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are long enough and do not repeat themselves."""
     return quality.repetition_quality(_documents(spark, root))
