@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import near_duplicates as near
-from millrace.llm import piece_codec, quality, sharding, token_count, token_files
+from millrace.llm import (decontamination, piece_codec, quality, sharding, token_count, token_files,
+                          toxicity, url_filter)
 from millrace.session import new_work_dir
 
 SHARD_WEIGHTS = (1.0,) * 8
 MAX_TOKENS = 2048
 END_ID = 0
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
 
 
 def tokenizer_file(name: str) -> str:
@@ -62,3 +65,25 @@ def shard_plan(spark: SparkSession, root: str) -> DataFrame:
     """The shard and slot of every document, and its shard if one more were added."""
     plan = sharding.shard_plan(_documents(spark, root), SHARD_WEIGHTS)
     return plan.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep, by rules on their urls and by the links between hosts."""
+    return url_filter.judge_pages(spark.read.parquet(f"{root}/pages.parquet"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark question, as it is or with other values."""
+    return decontamination.find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def held_out(key: str, parts: int) -> Column:
+    """A fixed one of `parts` equal parts of all keys, which no model may learn from."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts == 2
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, from the labels of three quarters of them."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    scores = toxicity.score_toxicity(_documents(spark, root), labels, may_learn=~held_out("doc_id", 4))
+    return scores.select("doc_id", held_out("doc_id", 4).alias("held_out"), "score", "predicted")

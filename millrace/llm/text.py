@@ -89,13 +89,16 @@ def word_bytes(data: np.ndarray) -> np.ndarray:
     return _WORD_BYTE[data]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash all words of a large_string column without nulls; `lower` folds A-Z."""
+def split_words(texts: pa.Array, lower: bool = False, letters: np.ndarray = _WORD_BYTE) -> Words:
+    """Find and hash all words of a large_string column without nulls.
+
+    `lower` folds A-Z; `letters` says for each byte value whether it belongs to words.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _WORD_BYTE[data]
+    inside[1:-1] = letters[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     heads = offsets[:-1][np.diff(offsets) > 0]
