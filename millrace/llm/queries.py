@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import near_duplicates as near
-from millrace.llm import (decontamination, piece_codec, quality, sharding, token_count, token_files,
+from millrace.llm import (decontamination, language_model, piece_codec, quality, sharding, token_count, token_files,
                           toxicity, url_filter)
 from millrace.session import new_work_dir
 
@@ -87,3 +87,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet")
     scores = toxicity.score_toxicity(_documents(spark, root), labels, may_learn=~held_out("doc_id", 4))
     return scores.select("doc_id", held_out("doc_id", 4).alias("held_out"), "score", "predicted")
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under models of six sevenths of them."""
+    scores = language_model.score_language(_documents(spark, root), tokenizer_file("piece_bpe_32k.model"),
+                                           ~held_out("doc_id", 7))
+    return scores.withColumn("held_out", held_out("doc_id", 7)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
