@@ -33,7 +33,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     A rule fits its host and all subdomains if the path starts with the rule's path.
     """
     ranked = sorted(set(rules), key=lambda r: (-len(r[1]), r[1], r[0]))
-    choice = F.lit(None)
+    choice = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in reversed(ranked):
         name, slash, rest = rule.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + rest)
