@@ -31,8 +31,8 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def epoch_seconds_to_ts(seconds: str | Column) -> Column:
-    """Epoch seconds (fraction = milliseconds) to a timestamp, rounded to the millisecond."""
-    return F.timestamp_millis(F.round(col(seconds) * 1000).cast("long"))
+    """Epoch seconds to a timestamp, keeping the fraction to the microsecond."""
+    return F.timestamp_micros(F.round(col(seconds) * 1_000_000).cast("long"))
 
 
 def epoch_millis_to_ts(millis: str | Column) -> Column:
@@ -44,17 +44,17 @@ def whole_seconds(ts: str | Column) -> Column:
     return F.unix_seconds(col(ts))
 
 
-ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
 
 def parse_iso_utc(text: str | Column) -> Column:
-    """ISO-8601 text with an explicit zone (``2024-01-01T00:00:00Z``) to a timestamp.
+    """ISO-8601 text (``2024-01-01T00:00:00Z``) to a timestamp; without a zone it is UTC.
 
-    Text without a zone is rejected rather than read in the session zone; any
-    malformed text gives null.
+    Malformed text gives null.
     """
     c = col(text)
-    return F.when(c.rlike(ISO_WITH_ZONE), c.try_cast("timestamp"))
+    zoned = F.when(c.rlike("(Z|[+-][0-9]{2}:[0-9]{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(ISO_TIME), zoned.try_cast("timestamp"))
 
 
 def parse_us_date(text: str | Column) -> Column:

@@ -324,8 +324,9 @@ def feasible_throughput(daily: DataFrame, nodes: DataFrame, tolerance: float = 1
     p2 = F.least(c("cap2"), c("s1") + c("r1") * c("cap1"),
                  F.try_divide(c("lim2") - c("s2") + c("cap3"), c("r2")))
     x = x.withColumn("in_domain", in_domain).withColumn("p2", F.when(c("in_domain"), p2))
-    x = x.withColumn("p1", F.least(c("cap1"), F.try_divide(c("lim1") - c("s1") + c("p2"), c("r1"))))
-    x = x.withColumn("p3", F.least(c("cap3"), c("s2") + c("r2") * c("p2")))
+    p1 = F.least(c("cap1"), F.try_divide(c("lim1") - c("s1") + c("p2"), c("r1")))
+    x = x.withColumn("p1", F.when(c("in_domain"), p1))
+    x = x.withColumn("p3", F.when(c("in_domain"), F.least(c("cap3"), c("s2") + c("r2") * c("p2"))))
 
     def short(p: str, cap: str) -> Column:
         return ~(F.abs(c(p) - c(cap)) <= F.lit(tolerance) * F.abs(c(cap)))

@@ -33,8 +33,13 @@ STATE_TYPES = ("BLOCKED", "STARVED")
 HELD_TYPE = "array<struct<rule_id:string,long_rule_desc:string,short_rule_desc:string>>"
 
 
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _num(c: Column) -> Column:
-    return F.btrim(c).try_cast("double")
+    """The number a text holds between blanks, else null; suffixes and hex forms are no numbers."""
+    text = F.btrim(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:

@@ -80,18 +80,20 @@ def _valid_payloads(topic: str) -> Column:
 
     The payload is parsed exactly once per message: the checks run on the
     parsed struct inside ``filter``, so the optimizer cannot split them into
-    separate per-field parses pushed below the projection.
+    separate per-field parses pushed below the projection.  It is read as the only
+    element of a list, so a second object or other text behind it makes it invalid.
     """
     schema, required = TOPICS[topic]
     shaped = _looks_like_object(F.col("value"))
 
-    def valid(p: Column) -> Column:
-        ok = shaped
+    def valid(objects: Column) -> Column:
+        ok = shaped & (F.size(objects) == 1)
         for field in required:
-            ok = ok & p[field].isNotNull()
+            ok = ok & F.get(objects, F.lit(0))[field].isNotNull()
         return F.coalesce(ok, F.lit(False))
 
-    return F.filter(F.array(F.from_json(F.col("value"), schema)), valid)
+    listed = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    return F.flatten(F.filter(F.array(F.from_json(listed, T.ArrayType(schema))), valid))
 
 
 def decode_topic(envelopes: DataFrame, topic: str) -> DataFrame:
@@ -226,7 +228,7 @@ def session_readings(sessions: DataFrame, users: DataFrame, readings: DataFrame,
     busy device never lands in a single task.
     """
     owned = sessions.join(
-        users.select(F.col("user_id").cast("int").alias("user_id"), "device_id"),
+        users.select("user_id", "device_id"),
         "user_id", "inner")
     valid = readings.where(F.col("valid")).select("device_id", "time", "heartrate")
     cond = (F.col("time") > F.col("start_time")) & (F.col("time") <= F.col("end_time"))
@@ -253,7 +255,7 @@ def visit_summary(visits: DataFrame, sessions: DataFrame, users: DataFrame,
     minutes are whole-second differences / 60, rounded half up to 2 decimals.
     """
     owned = sessions.join(
-        users.select(F.col("user_id").cast("int").alias("user_id"), "mac_address"),
+        users.select("user_id", "mac_address"),
         "user_id", "inner")
     cond = (F.col("start_time") >= F.col("login")) & (F.col("start_time") <= F.col("logout"))
     joined = bucketed_interval_join(visits, owned, ["mac_address"], "login", "logout",

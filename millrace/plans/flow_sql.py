@@ -244,8 +244,8 @@ x AS (SELECT o.*, lim1, lim2,
       FROM o LEFT JOIN lim USING (uc)),
 y2 AS (SELECT *, CASE WHEN in_domain THEN least(cap2, s1 + r1 * cap1,
                       CASE WHEN r2 <> 0 THEN (lim2 - s2 + cap3) / r2 END) END AS p2 FROM x),
-y1 AS (SELECT *, least(cap1, CASE WHEN r1 <> 0 THEN (lim1 - s1 + p2) / r1 END) AS p1,
-              least(cap3, s2 + r2 * p2) AS p3 FROM y2)
+y1 AS (SELECT *, CASE WHEN in_domain THEN least(cap1, (lim1 - s1 + p2) / r1) END AS p1,
+              CASE WHEN in_domain THEN least(cap3, s2 + r2 * p2) END AS p3 FROM y2)
 SELECT uc AS use_case_id, index, p1, p2, p3, s1 + r1 * p1 - p2 AS close1, s2 + r2 * p2 - p3 AS close2,
        NOT (abs(p1 - cap1) <= 1e-9 * abs(cap1)) AS p1_short,
        NOT (abs(p2 - cap2) <= 1e-9 * abs(cap2)) AS p2_short,

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Files are picked up however long before the newest one they were written.
+ANY_AGE = "36500d"
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType,
                files_per_trigger: int | None = 1) -> DataFrame:
     """Stream newly arrived headered CSV files with a declared schema."""
-    reader = spark.readStream.schema(schema).option("header", True)
+    reader = spark.readStream.schema(schema).option("header", True).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.csv(path)
@@ -19,7 +23,7 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType,
 def ingest_json(spark: SparkSession, path: str, schema: T.StructType,
                 files_per_trigger: int | None = 1) -> DataFrame:
     """Stream newly arrived JSON-lines files with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.json(path)
