@@ -8,8 +8,9 @@ the chance that such a pair shares no key is 2 in 10,000, and 6 in a million at
 
 Equal sets become one class before anything is paired. Inside a key, every class is
 first compared with one leader only; after these links are joined to components, just
-the classes outside the leader's component are compared with the others. All links are
-confirmed on the full shingle sets, so groups of near copies never turn into all pairs.
+the classes outside the leader's component are compared with the others, after a bound
+on their similarity has ruled out nearly all pairs. All links are confirmed on the full
+shingle sets, so groups of near copies never turn into all pairs.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from millrace.llm.text import column_slices, mix, shingle_sets, split_words
 CHUNKS, SLOTS = 8, 6
 MAX_DISTANCE = 20
 """Slots in which candidates may differ, four deviations above the mean at the threshold."""
-CROWDED = 10_000
-"""Comparisons in one key from which it pays to count the shingles that classes share."""
+PARITIES = tuple(f"p{i}" for i in range(16))
+"""Columns that hold, for 1,024 groups of hashes, whether a set has an odd number of them."""
+
+LONGS = ("n", "h1", "h2", "s0", "s1", "s2", *PARITIES)
 
 _FACTORS = np.random.default_rng(8).integers(1, 1 << 62, CHUNKS * SLOTS, dtype=np.uint64) * 2 + 1
 _NIBBLES = 0x1111111111111111
@@ -62,22 +65,26 @@ def _signed(texts: DataFrame, words: int) -> DataFrame:
                 heads = starts[full]
                 digests = np.zeros((2, len(part)), np.uint64)
                 sketch = np.zeros((3, len(part)), np.uint64)
+                parity = np.zeros((len(PARITIES), len(part)), np.uint64)
                 keys = np.zeros((len(full), CHUNKS * SLOTS), np.uint64)
                 if len(full):
                     digests[0, full] = np.add.reduceat(mix(hashes), heads)
                     digests[1, full] = np.add.reduceat(mix(~hashes), heads)
+                    bit, group = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(15)
+                    for i in range(len(PARITIES)):
+                        parity[i, full] = np.bitwise_xor.reduceat(np.where(group == i, bit, 0), heads)
                     slots = signatures(hashes, heads) >> np.uint64(8) & np.uint64(0xFFFF)
                     for i, slot in enumerate(slots):
                         sketch[i // 16, full] |= (slot & np.uint64(15)) << np.uint64(4 * (i % 16))
                     keys = chunk_keys(slots)
                 cuts = np.concatenate([[0], np.cumsum((sizes > 0) * CHUNKS * SLOTS)])
-                longs = [pa.array(x.view(np.int64)) for x in (*digests, *sketch)]
+                longs = [pa.array(x.view(np.int64)) for x in (*digests, *sketch, *parity)]
                 yield pa.record_batch(
                     [batch.column(0).slice(at, len(part)), pa.array(sizes, pa.int64()), *longs,
                      pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys.ravel().view(np.int64)))],
-                    ["id", "n", "h1", "h2", "s0", "s1", "s2", "keys"])
+                    ["id", *LONGS, "keys"])
 
-    return texts.mapInArrow(sign, "id long, n long, h1 long, h2 long, s0 long, s1 long, s2 long, keys array<long>")
+    return texts.mapInArrow(sign, f"id long, {', '.join(f'{c} long' for c in LONGS)}, keys array<long>")
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -129,12 +136,13 @@ def _close(x: str, y: str, percent: int) -> Column:
     return (apart <= MAX_DISTANCE) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
 
 
-def _shared_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each class how many of its shingles another of these classes has too."""
-    shingles = (members.select(F.col("rep").alias("id")).distinct().join(sets, "id")
-                .select("id", F.explode("shingles").alias("shingle")))
-    common = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
-    return shingles.join(common, "shingle").groupBy(F.col("id").alias("rep")).agg(F.count("*").alias("common"))
+def _may_match(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be so similar, going by the hashes that surely stand in one only.
+
+    Each group whose parity differs holds a hash that just one of the sets has.
+    """
+    apart = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITIES), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
 
 def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4,
@@ -150,7 +158,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     texts = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = _signed(texts, words).checkpoint()
     classes = (signed.where("n > 0 AND id IS NOT NULL").groupBy("h1", "h2")
-               .agg(F.min("id").alias("rep"), *(F.first(c).alias(c) for c in ("n", "s0", "s1", "s2", "keys"))))
+               .agg(F.min("id").alias("rep"), *(F.first(c).alias(c) for c in ("n", "s0", "s1", "s2", *PARITIES, "keys"))))
     classes = classes.checkpoint()
 
     keys = classes.select("rep", F.explode("keys").alias("key"))
@@ -174,20 +182,12 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     mains = placed.groupBy("key").agg(F.max_by("component", best).alias("main"),
                                       F.min("component").alias("low"), F.max("component").alias("high"))
     open_keys = mains.where("low < high").select("key", "main")
-    placed = placed.join(open_keys, "key").withColumn("outside", F.col("component") != F.col("main")).checkpoint()
-    crowded = (placed.groupBy("key").agg(F.count_if("outside").alias("out"), F.count("*").alias("all"))
-               .where(F.col("out") * F.col("all") > CROWDED).select("key", F.lit(True).alias("crowded")))
-    full = placed.join(crowded, "key", "left")
-    common = _shared_shingles(full.where("crowded"), sets)
-    full = (full.join(common, "rep", "left")
-            .withColumn("common", F.when(F.col("crowded"), F.coalesce("common", F.lit(0))).otherwise(F.col("n")))
-            .where(100 * F.col("common") >= percent * F.col("n")).checkpoint())
-    overlap = F.least("x.common", "y.common")
-    rest = (full.where("outside").alias("x").join(full.alias("y"), "key")
+    placed = (placed.join(open_keys, "key").withColumn("outside", F.col("component") != F.col("main"))
+              .join(classes.select("rep", *PARITIES), "rep").checkpoint())
+    rest = (placed.where("outside").alias("x").join(placed.alias("y"), "key")
             .where((F.col("x.component") != F.col("y.component"))
                    & (~F.col("y.outside") | (F.col("x.rep") < F.col("y.rep")))
-                   & ((100 + percent) * overlap >= percent * (F.col("x.n") + F.col("y.n")))
-                   & _close("x", "y", percent))
+                   & _may_match("x", "y", percent) & _close("x", "y", percent))
             .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
     more = _confirmed(rest, sets, percent)
     second = connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
