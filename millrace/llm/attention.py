@@ -85,15 +85,18 @@ class Attention:
         """Natural log probability of the wanted class at every place of the windows."""
         x = (self.embed[inputs] + self.place).reshape(-1, WIDTH)
         q, k, v = ((x @ w).reshape(-1, WINDOW, WIDTH) for w in (self.query * WIDTH ** -0.5, self.key, self.value))
-        a = np.exp(np.minimum(q @ k.transpose(0, 2, 1), 60))
+        a = q @ k.transpose(0, 2, 1)
+        np.exp(a, out=a)
         a *= self.PAST
         mixed = (a @ v).reshape(-1, WIDTH)
         mixed /= a.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), a.dtype)
         z = (x + mixed @ self.out) @ self.head
-        z += self.bias
-        own = z[np.arange(len(z)), wanted.ravel()]
-        total = np.exp(np.minimum(z, 60, out=z), out=z) @ np.ones(CLASSES, z.dtype)
-        return (np.minimum(own, 60) - np.log(total)).reshape(wanted.shape)
+        own = z[np.arange(len(z)), wanted.ravel()] + self.bias[wanted.ravel()]
+        found = own - np.log(np.exp(z, out=z) @ np.exp(self.bias))
+        if not np.isfinite(found).all():
+            z = self._forward(inputs)[-1]
+            found = z[np.arange(len(z)), wanted.ravel()] - np.log(np.exp(z).sum(-1))
+        return found.reshape(wanted.shape)
 
     def gradient(self, inputs: np.ndarray, wanted: np.ndarray, real: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss over the places where `real` holds."""

@@ -22,9 +22,9 @@ from sentencepiece import SentencePieceProcessor
 from millrace.llm.attention import RATE, Attention, Vocabulary, score_texts, train
 from millrace.llm.text import column_slices, split_words, text_bytes
 
-LEARN_ONE_IN = 64
+LEARN_ONE_IN = 32
 TEXTS_PER_WORKER = 1024
-PASSES = 3
+PASSES = 2
 COMMON_WORDS = 1_000_000
 """Most words whose counts every executor holds (16 MB); the counts of the others are joined."""
 MEMO_WORDS = 300_000
