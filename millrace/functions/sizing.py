@@ -46,14 +46,6 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES,
     return df
 
 
-def bounded_collect(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list:
-    """Collect a configuration table to the driver, refusing one larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table exceeds {max_rows} rows; refusing to collect it")
-    return rows
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when its scan has fewer splits than cores.
 

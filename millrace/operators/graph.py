@@ -7,13 +7,12 @@ joins and aggregations keyed by instant.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import use_case_of, utc_date
-from millrace.functions.sizing import bounded_broadcast, bounded_collect
+from millrace.functions.sizing import bounded_broadcast
 from millrace.operators.rules import HELD_TYPE
 
 CLASSES = ("notblocked_notstarved", "blocked", "starved", "blocked_starved")
@@ -90,15 +89,10 @@ def _class_flags(frame: DataFrame) -> list[Column]:
     sink = F.col("n_children") == 0
     inner = ~source & ~sink
 
-    def both(pv: Iterable[str], cv: Iterable[str]) -> Column:
-        return p.isin(*pv) & c.isin(*cv)
-
-    nbns = inner & both(["none"], ["none"])
-    starved = ((inner & (both(["none"], ["some", "all"]) | both(["some", "all"], ["some"])))
-               | sink | (source & (c == "some")))
-    blocked = ((inner & (both(["some"], ["none", "all", "some"]) | both(["all"], ["none"])))
-               | source | (sink & (p == "some")))
-    bs = inner & both(["all"], ["all"])
+    nbns = inner & (p == "none") & (c == "none")
+    blocked = (source & ~sink) | (p == "some") | (inner & (p == "all") & (c == "none"))
+    starved = (sink & ~source) | (c == "some") | (inner & (c == "all") & (p == "none"))
+    bs = inner & (p == "all") & (c == "all")
     return [F.coalesce(x, F.lit(False)).cast("int").alias(n)
             for x, n in zip((nbns, blocked, starved, bs), CLASSES)]
 
@@ -179,16 +173,18 @@ def emit_table(edge_rows: list) -> list[tuple]:
     return out
 
 
-def resolve_inactive(spark: SparkSession, states: DataFrame, links: DataFrame) -> DataFrame:
+def resolve_inactive(states: DataFrame, links: DataFrame) -> DataFrame:
     """Overwrite the states of inactive nodes from their neighbours, edges in listed order.
 
-    One broadcast join sends each state row's flags to the nodes that take
-    them (itself included), and one aggregation per (instant, node) collects
-    the two resolved flags: a single shuffle of the states.
+    What each node takes from where is worked out once per use case. One join sends each
+    state row's flags to the nodes that take them (itself included), and one aggregation
+    per (instant, node) collects the two resolved flags: a single shuffle of the states.
     """
-    edge_rows = bounded_collect(links.select("parent_node_id", "child_node_id", "is_parent_active",
-                                             "is_child_active", "edge_seq"))
-    emit = F.broadcast(spark.createDataFrame(emit_table(edge_rows), EMIT_SCHEMA))
+    def emit_rows(edges: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(emit_table(edges.to_dict("records")), columns=[f.split()[0] for f in EMIT_SCHEMA.split(", ")])
+
+    edges = links.select("use_case_id", "parent_node_id", "child_node_id", "is_parent_active", "is_child_active", "edge_seq")
+    emit = bounded_broadcast(edges.groupBy("use_case_id").applyInPandas(emit_rows, EMIT_SCHEMA))
     sent = states.withColumnRenamed("node_id", "source").join(emit, "source")
     picked = F.when(F.col("source_flag") == "is_blocked", F.col("is_blocked")).otherwise(F.col("is_starved"))
     value = F.coalesce(F.col("constant"), F.when(F.col("negate"), ~picked).otherwise(picked))

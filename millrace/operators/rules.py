@@ -3,9 +3,8 @@
 A rule compares one typed reading of an evaluation node with its bounds;
 a node's verdict for a state (BLOCKED or STARVED) is the boolean formula of
 its first active rule of that type, over the truths of the rules at that
-instant.  Rules are configuration: they are broadcast, and their distinct
-formulas are compiled once into Spark expressions - never evaluated as
-Python per row.
+instant.  Rules are configuration: they are broadcast, and formulas of one
+form share one Spark expression - never evaluated as Python per row.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import use_case_of
-from millrace.functions.sizing import bounded_broadcast, bounded_collect
+from millrace.functions.sizing import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -131,154 +130,47 @@ def rule_truths(active: DataFrame, rules: DataFrame, readings: DataFrame) -> Dat
 TRUTH_COLUMNS = ("timestamp", "rule_id", "value", "truth", "bad_reading")
 
 
-_TOKEN = re.compile(r"\s*(\(|\)|[A-Za-z0-9_.\-]+)")
+TOKEN = r"[()]|[A-Za-z0-9_.\-]+"
+WORDS = ("(", ")", "and", "or", "not", "True", "False")
 
-# Program words; parentheses never occur in a rule id, so these cannot collide.
-AND, OR, NOT, TRUE, FALSE = "(and)", "(or)", "(not)", "(true)", "(false)"
-_OPERATORS = {"and": (AND, 2), "or": (OR, 1), "not": (NOT, 3)}
-_CONSTANTS = {"True": TRUE, "False": FALSE}
 
+def with_shape(rules: DataFrame) -> DataFrame:
+    """Add `operands`, the rule ids in `truth_value`, and `shape`, the formula with the ids
+    replaced by their places in that list, so that formulas of one form share a shape.
 
-def _tokens(formula: str) -> list[str] | None:
-    pos, out = 0, []
-    while pos < len(formula):
-        m = _TOKEN.match(formula, pos)
-        if not m:
-            return out if formula[pos:].strip() == "" else None
-        out.append(m.group(1))
-        pos = m.end()
-    return out
+    The shape of a text with other characters than a formula's is null.
+    """
+    tokens = F.regexp_extract_all("truth_value", F.lit(TOKEN), F.lit(0))
+    placed = F.transform("__tokens", lambda t: F.when(t.isin(*WORDS), t).otherwise(
+        F.concat(F.lit("#"), F.array_position("operands", t))))
+    plain = F.btrim(F.regexp_replace("truth_value", TOKEN, ""), F.lit(" \t\r\n")) == ""
+    return (rules.withColumn("__tokens", tokens)
+            .withColumn("operands", F.array_distinct(F.filter("__tokens", lambda t: ~t.isin(*WORDS))))
+            .withColumn("shape", F.when(plain, F.array_join(placed, " "))).drop("__tokens"))
+
+
+def is_formula(shape: str) -> bool:
+    """Whether a shape is well formed: operands joined by `and` and `or`, each with `not` or parentheses."""
+    text, before = re.sub(r"#\d+|True|False", "x", shape), None
+    while text != before:
+        before, text = text, re.sub(r"not x|\( x \)|x (?:and|or) x", "x", text)
+    return text == "x"
 
 
-def formula_program(formula: str | None) -> list[str] | None:
-    """Postfix program of a rule formula, or None when it is malformed.
+def evaluate_shapes(shape: Column, truths: str, shapes: list[str]) -> Column:
+    """Boolean value of a column of shapes, given the map `truths` from operand places to truths.
 
-    Formulas use rule ids, ``and``, ``or``, ``not``, ``True``, ``False`` and
-    parentheses; ``not`` binds tighter than ``and``, and ``and`` tighter than
-    ``or``.  Converted once per distinct formula on the driver.
+    `not` binds tighter than `and`, and `and` tighter than `or`. An operand without a
+    truth is false, as is a malformed formula or one that is not among `shapes`.
     """
-    tokens = _tokens(formula or "")
-    if not tokens:
-        return None
-    out: list[str] = []
-    ops: list[str] = []
-    expect_operand = True
-    for tok in tokens:
-        if tok == "(":
-            if not expect_operand:
-                return None
-            ops.append(tok)
-        elif tok == ")":
-            if expect_operand:
-                return None
-            while ops and ops[-1] != "(":
-                out.append(_OPERATORS[ops.pop()][0])
-            if not ops:
-                return None
-            ops.pop()
-        elif tok == "not":
-            if not expect_operand:
-                return None
-            ops.append(tok)
-        elif tok in ("and", "or"):
-            if expect_operand:
-                return None
-            prec = _OPERATORS[tok][1]
-            while ops and ops[-1] != "(" and _OPERATORS[ops[-1]][1] >= prec:
-                out.append(_OPERATORS[ops.pop()][0])
-            ops.append(tok)
-            expect_operand = True
+    value = F.when(F.lit(False), F.lit(False))
+    for known in shapes:
+        if is_formula(known):
+            sql = re.sub(r"#(\d+)", rf"coalesce(try_element_at({truths}, \1L), false)", known)
+            value = value.when(shape == known, F.expr(sql))
         else:
-            if not expect_operand:
-                return None
-            out.append(_CONSTANTS.get(tok, tok))
-            expect_operand = False
-            while ops and ops[-1] == "not":
-                out.append(NOT)
-                ops.pop()
-    if expect_operand:
-        return None
-    while ops:
-        op = ops.pop()
-        if op == "(":
-            return None
-        out.append(_OPERATORS[op][0])
-    return out
-
-
-def run_program(program: Column, truths: Column) -> Column:
-    """Evaluate a postfix program against a map of rule truths with a stack.
-
-    One generic expression serves every formula, so plan size does not grow
-    with the number of distinct formulas.  A missing program is false; an id
-    without a truth is false.
-    """
-    empty = F.array().cast("array<boolean>")
-
-    def step(stack: Column, tok: Column) -> Column:
-        n = F.size(stack)
-        top, second = F.element_at(stack, -1), F.element_at(stack, -2)
-        keep1 = F.slice(stack, 1, n - 1)
-        keep2 = F.slice(stack, 1, F.greatest(n - 2, F.lit(0)))
-        value = F.coalesce(F.try_element_at(truths, tok), F.lit(False))
-        return (F.when(tok == AND, F.concat(keep2, F.array(second & top)))
-                .when(tok == OR, F.concat(keep2, F.array(second | top)))
-                .when(tok == NOT, F.concat(keep1, F.array(~top)))
-                .when(tok == TRUE, F.concat(stack, F.array(F.lit(True))))
-                .when(tok == FALSE, F.concat(stack, F.array(F.lit(False))))
-                .otherwise(F.concat(stack, F.array(value))))
-
-    result = F.element_at(F.aggregate(program, empty, step), 1)
-    return F.coalesce(F.when(program.isNotNull(), result), F.lit(False))
-
-
-def program_map(formulas: list[str]) -> Column:
-    """Literal map from formula text to its program; malformed formulas are left out."""
-    entries = []
-    for f in formulas:
-        prog = formula_program(f)
-        if prog is None:
-            log.warning("rule formula %r is malformed and counts as false", f)
-            continue
-        entries.extend([F.lit(f), F.array(*[F.lit(t) for t in prog])])
-    if not entries:
-        return F.create_map().cast("map<string,array<string>>")
-    return F.create_map(*entries)
-
-
-# Up to this many distinct formulas are inlined as one CASE expression; beyond
-# it the generic stack machine keeps the generated code small.
-MAX_INLINE_FORMULAS = 200
-
-
-def formula_sql(formula: str, truth_map: str) -> str | None:
-    """Spark SQL text of a well-formed formula over ``truth_map`` (None when malformed)."""
-    prog = formula_program(formula)
-    if prog is None:
-        return None
-    words = {"and": "AND", "or": "OR", "not": "NOT", "True": "true", "False": "false",
-             "(": "(", ")": ")"}
-    return " ".join(words.get(t, f"coalesce(try_element_at({truth_map}, '{t}'), false)")
-                    for t in _tokens(formula))
-
-
-def evaluate_formulas(formula: Column, truth_map: str, formulas: list[str],
-                      max_inline: int = MAX_INLINE_FORMULAS) -> Column:
-    """Boolean value of ``formula`` (a column holding formula text) over ``truth_map``.
-
-    A malformed or unknown formula is false.
-    """
-    if len(formulas) > max_inline:
-        return run_program(F.try_element_at(program_map(formulas), formula), F.col(truth_map))
-    expr = None
-    for f in formulas:
-        sql = formula_sql(f, truth_map)
-        if sql is None:
-            log.warning("rule formula %r is malformed and counts as false", f)
-            continue
-        expr = (F.when(formula == F.lit(f), F.expr(sql)) if expr is None
-                else expr.when(formula == F.lit(f), F.expr(sql)))
-    return F.lit(False) if expr is None else F.coalesce(expr, F.lit(False))
+            log.warning("rule formulas of the form %r are malformed and count as false", known)
+    return F.coalesce(value, F.lit(False))
 
 
 def graph_nodes(links: DataFrame) -> DataFrame:
@@ -292,42 +184,40 @@ def node_states(moments: DataFrame, truths: DataFrame, rules: DataFrame,
                 links: DataFrame) -> DataFrame:
     """Blocked/starved verdict per instant and graph node; starved wins when both hold.
 
-    ``truths`` is the output of :func:`rule_truths`, which carries each rule's
-    node, type, order and formula.  One aggregation per (use case, instant)
-    gathers the truth map and the candidate rules; the graph's nodes come from
-    a broadcast per-use-case list, and each node takes the formula of its
-    first candidate of each type.
+    ``truths`` is the output of :func:`rule_truths`. Each truth goes only to the rules
+    whose formula names it, and to its own rule at place 0, which says that the rule is
+    active. One aggregation per instant and node then holds all that the formula of the
+    node's first active rule of each type needs.
     """
-    entry = F.struct("rule_id", "truth")
-    cand = F.struct("node", "rule_type", "rule_seq", "truth_value")
-    rows = truths.select("use_case_id", "timestamp", entry.alias("t"), cand.alias("r"))
-    blank = moments.select("use_case_id", "timestamp",
-                           F.lit(None).cast("struct<rule_id:string,truth:boolean>").alias("t"),
-                           F.lit(None).cast("struct<node:string,rule_type:string,rule_seq:bigint,"
-                                            "truth_value:string>").alias("r"))
-    per_instant = rows.unionByName(blank).groupBy("use_case_id", "timestamp").agg(
-        F.map_from_entries(F.collect_list("t")).alias("__truths"),
-        F.collect_list("r").alias("__rules"))
-    nodes = bounded_broadcast(graph_nodes(links).groupBy("use_case_id").agg(
-        F.array_sort(F.collect_set("node_id")).alias("__nodes")))
-    x = per_instant.join(nodes, "use_case_id").select(
-        "timestamp", "__truths", "__rules", F.explode("__nodes").alias("node_id"))
-
-    def first_formula(kind: str) -> Column:
-        mine = F.filter("__rules", lambda r: (r["node"] == F.col("node_id")) & (r["rule_type"] == kind))
-        return F.array_min(mine)["truth_value"]
-
-    texts = sorted({r.truth_value for r in bounded_collect(
-        valid_rules(rules).select("truth_value").distinct()) if r.truth_value is not None})
-    # Pick the formulas in a projection of their own so the evaluation below,
-    # which compares them once per known formula, reads a plain column.
-    picked = x.select("timestamp", "node_id", "__truths",
-                      first_formula("BLOCKED").alias("__bf"), first_formula("STARVED").alias("__sf"))
-    blocked = evaluate_formulas(F.col("__bf"), "__truths", texts)
-    starved = evaluate_formulas(F.col("__sf"), "__truths", texts)
-    out = picked.select("timestamp", "node_id", blocked.alias("b"), starved.alias("is_starved"))
-    return out.select("timestamp", "node_id", (F.col("b") & ~F.col("is_starved")).alias("is_blocked"),
-                      "is_starved")
+    formulas = with_shape(valid_rules(rules)).select(
+        use_case_of("node").alias("use_case_id"), F.col("node").alias("node_id"),
+        F.struct("rule_type", "rule_seq", "truth_value", F.col("rule_id").alias("owner"), "shape").alias("rule"),
+        F.posexplode(F.concat(F.array("rule_id"), "operands")).alias("place", "rule_id"))
+    sent = truths.select("use_case_id", "timestamp", "rule_id", "truth").join(
+        bounded_broadcast(formulas), ["use_case_id", "rule_id"])
+    entry = F.struct("rule", F.col("place").cast("long").alias("place"), "truth")
+    rows = sent.select("use_case_id", "timestamp", "node_id", entry.alias("entry"), F.lit(False).alias("in_graph"))
+    grid = moments.join(bounded_broadcast(graph_nodes(links)), "use_case_id").select(
+        "use_case_id", "timestamp", "node_id", F.lit(None).cast(rows.schema["entry"].dataType).alias("entry"),
+        F.lit(True).alias("in_graph"))
+    nodes = (rows.union(grid).groupBy("use_case_id", "timestamp", "node_id")
+             .agg(F.collect_list("entry").alias("entries"), F.bool_or("in_graph").alias("in_graph")).where("in_graph"))
+
+    def first_rule(kind: str) -> Column:
+        return F.array_min(F.filter("entries", lambda e: (e["place"] == 0) & (e["rule"]["rule_type"] == kind)))["rule"]
+
+    def operands(rule: str) -> Column:
+        own = F.filter("entries", lambda e: (e["place"] > 0) & (e["rule"]["owner"] == F.col(rule)["owner"]))
+        return F.map_from_entries(F.transform(own, lambda e: F.struct(e["place"], e["truth"])))
+
+    shapes = sorted(r[0] for r in formulas.select("rule.shape").where("shape IS NOT NULL").distinct().collect())
+    found = (nodes.select("timestamp", "node_id", "entries", first_rule("BLOCKED").alias("b"),
+                          first_rule("STARVED").alias("s"))
+             .select("timestamp", "node_id", F.col("b.shape").alias("b_shape"), F.col("s.shape").alias("s_shape"),
+                     operands("b").alias("b_truths"), operands("s").alias("s_truths"))
+             .select("timestamp", "node_id", evaluate_shapes(F.col("b_shape"), "b_truths", shapes).alias("b"),
+                     evaluate_shapes(F.col("s_shape"), "s_truths", shapes).alias("is_starved")))
+    return found.select("timestamp", "node_id", (F.col("b") & ~F.col("is_starved")).alias("is_blocked"), "is_starved")
 
 
 def rule_evidence(truths: DataFrame, rules: DataFrame) -> DataFrame:

@@ -99,16 +99,16 @@ def daily_bottleneck_counts(spark: SparkSession, root: str) -> DataFrame:
     return gr.daily_bottleneck_counts(gr.neighbour_frame(_status(spark, root), _links(spark, root)))
 
 
-def _resolved(spark: SparkSession, r: _Rules) -> DataFrame:
-    return gr.resolve_inactive(spark, r.states(), r.links)
+def _resolved(r: _Rules) -> DataFrame:
+    return gr.resolve_inactive(r.states(), r.links)
 
 
 def _on_paths(spark: SparkSession, root: str, r: _Rules) -> DataFrame:
-    return gr.path_states(_resolved(spark, r), read_table(spark, root, "graph_paths"))
+    return gr.path_states(_resolved(r), read_table(spark, root, "graph_paths"))
 
 
 def resolve_inactive(spark: SparkSession, root: str) -> DataFrame:
-    return _resolved(spark, _Rules(spark, root)).select("timestamp", "node_id", "is_blocked",
+    return _resolved(_Rules(spark, root)).select("timestamp", "node_id", "is_blocked",
                                                         "is_starved")
 
 

@@ -124,16 +124,10 @@ _CLASSES = f"""
 SELECT *,
   CAST(coalesce(n_parents > 0 AND n_children > 0 AND parents_blocked = 'none'
                 AND children_starved = 'none', false) AS INTEGER) AS notblocked_notstarved,
-  CAST(coalesce(n_parents = 0 OR (n_children = 0 AND parents_blocked = 'some')
-                OR (n_parents > 0 AND n_children > 0 AND (
-                    (parents_blocked = 'some' AND children_starved IN ('none', 'some', 'all'))
-                    OR (parents_blocked = 'all' AND children_starved = 'none'))), false)
-       AS INTEGER) AS blocked,
-  CAST(coalesce(n_children = 0 OR (n_parents = 0 AND children_starved = 'some')
-                OR (n_parents > 0 AND n_children > 0 AND (
-                    (parents_blocked = 'none' AND children_starved IN ('some', 'all'))
-                    OR (parents_blocked IN ('some', 'all') AND children_starved = 'some'))), false)
-       AS INTEGER) AS starved,
+  CAST(coalesce((n_parents = 0 AND n_children > 0) OR parents_blocked = 'some'
+                OR (parents_blocked = 'all' AND children_starved = 'none'), false) AS INTEGER) AS blocked,
+  CAST(coalesce((n_children = 0 AND n_parents > 0) OR children_starved = 'some'
+                OR (children_starved = 'all' AND parents_blocked = 'none'), false) AS INTEGER) AS starved,
   CAST(coalesce(n_parents > 0 AND n_children > 0 AND parents_blocked = 'all'
                 AND children_starved = 'all', false) AS INTEGER) AS blocked_starved
 FROM ({_NEIGHBOURS}) n

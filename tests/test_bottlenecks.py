@@ -8,6 +8,7 @@ import re
 import pandas as pd
 import pytest
 
+from millrace.operators.graph import classify_bottlenecks
 from millrace.plans import bottlenecks as bp
 from millrace.plans import bottlenecks_sql as sql
 from tests.compare import assert_same
@@ -201,3 +202,16 @@ def test_rule_evidence_matches_model(spark, data_dir):
     assert set(got) == set(want)
     for k in want:
         assert got[k] == want[k], k
+
+
+def test_neighbour_classes_with_unknown_neighbours(spark):
+    """A 'some' side decides alone; an unknown side decides nothing; a node without edges has no class."""
+    rows = [(2, "some", 2, None), (2, None, 2, "some"), (2, None, 2, None), (0, None, 0, None), (0, None, 2, "some"),
+            (2, "some", 0, None), (1, "all", 1, "none"), (1, "none", 1, "all"), (1, "all", 1, "all"), (1, "none", 1, "none")]
+    frame = spark.createDataFrame(
+        [(str(i), None, 1, *r) for i, r in enumerate(rows)],
+        "node_id string, timestamp timestamp, is_deferred_bottleneck int, n_parents long, parents_blocked string, "
+        "n_children long, children_starved string")
+    got = [tuple(r)[2:] for r in sorted(classify_bottlenecks(frame).collect(), key=lambda r: int(r.node_id))]
+    assert got == [(0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 1, 1, 0),
+                   (0, 1, 1, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (1, 0, 0, 0)]
