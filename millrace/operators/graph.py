@@ -274,3 +274,20 @@ def detect_bottlenecks(states_on_paths: DataFrame, evidence: DataFrame) -> DataF
         F.lit(False).alias("is_bottleneck"), F.array().cast(HELD_TYPE).alias("bottleneck_desc"))
     cols = off_path.columns
     return on_path.select(*cols).unionByName(off_path)
+
+
+def daily_path_bottlenecks(found: DataFrame) -> DataFrame:
+    """Instants and bottleneck instants per `date`, path and position, with the main reason.
+
+    The main reason is the short description given at most bottleneck instants, the first
+    in code point order among equals, and null where none was given.
+    """
+    place = ["date", "path_id", "position", "node_id"]
+    found = found.where("path_id IS NOT NULL")
+    counts = found.groupBy(*place).agg(F.count("*").alias("instants"),
+                                       F.count_if("is_bottleneck").alias("bottleneck_instants"))
+    reasons = (found.where("is_bottleneck")
+               .select(*place, F.explode(F.array_distinct("bottleneck_desc.short_rule_desc")).alias("reason"))
+               .where("reason IS NOT NULL").groupBy(*place, "reason").agg(F.count("*").alias("times"))
+               .groupBy(*place).agg(F.min_by("reason", F.struct(-F.col("times"), "reason")).alias("main_reason")))
+    return counts.join(reasons, place, "left")

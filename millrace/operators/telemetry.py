@@ -237,17 +237,46 @@ def session_readings(sessions: DataFrame, users: DataFrame, readings: DataFrame,
     return joined.select(*SESSION_KEY, "start_time", "end_time", "time", "heartrate")
 
 
-def session_stats(session_rows: DataFrame, bins: DataFrame) -> DataFrame:
-    """Heart-rate min, mean, max and non-null count per session, with the user's demographics."""
-    stats = session_rows.groupBy(*SESSION_KEY).agg(
+def session_heart_rates(session_rows: DataFrame) -> DataFrame:
+    """Heart-rate min, mean, max and non-null count per session, with its start and end."""
+    return session_rows.groupBy(*SESSION_KEY, "start_time", "end_time").agg(
         F.min("heartrate").alias("min_bpm"), F.avg("heartrate").alias("avg_bpm"),
         F.max("heartrate").alias("max_bpm"), F.count("heartrate").alias("num_recordings"))
-    stats = stats.withColumn("user_id", F.col("user_id").cast("long"))
+
+
+def session_stats(session_rows: DataFrame, bins: DataFrame) -> DataFrame:
+    """Heart-rate statistics per session, with the user's demographics."""
+    stats = session_heart_rates(session_rows).withColumn("user_id", F.col("user_id").cast("long"))
     joined = stats.join(bins, "user_id", "inner")
     return joined.select("workout_id", "session_id", "user_id", "age", "gender", "city", "state",
                          "min_bpm", "avg_bpm", "max_bpm", "num_recordings")
 
 
+def gym_busy_hours(visits: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Members present per gym, week part and hour of day: mean and peak over the calendar's dates.
+
+    A member (a MAC address, ignoring case) is present in every UTC hour that a visit
+    overlaps, once however many visits fall in it. Visits that do not end after they
+    begin are no presence, and hours outside the calendar are left out. Every gym has a
+    row for each week part and hour; dates without visits count as 0.
+    """
+    hour = lambda micros: F.floor(micros / F.lit(3_600_000_000))
+    present = (visits.where("logout > login").select("gym", F.lower("mac_address").alias("member"), F.explode(
+        F.sequence(hour(F.unix_micros("login")), hour(F.unix_micros("logout") - 1))).alias("at")).distinct()
+        .groupBy("gym", "at").agg(F.count("*").alias("members"))
+        .withColumn("date", F.date_from_unix_date(F.floor(F.col("at") / 24).cast("int"))))
+    days = calendar.select("date", "week_part")
+    busy = (present.join(days, "date").groupBy("gym", "week_part", F.pmod("at", F.lit(24)).cast("int").alias("hour"))
+            .agg(F.sum("members").alias("total"), F.max("members").alias("peak")))
+    parts = {r[0]: r[1] for r in days.groupBy("week_part").count().collect()}
+    dates = F.create_map(*[F.lit(x) for part in parts.items() for x in part]).cast("map<string,long>")
+    grid = (visits.select("gym").distinct().select("gym", F.explode(dates).alias("week_part", "dates"))
+            .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))))
+    return grid.join(busy, ["gym", "week_part", "hour"], "left").select(
+        "gym", "week_part", "hour", (F.coalesce("total", F.lit(0)) / F.col("dates")).alias("avg_members"),
+        F.coalesce("peak", F.lit(0)).alias("peak_members"))
+
+
 def visit_summary(visits: DataFrame, sessions: DataFrame, users: DataFrame,
                   bucket_seconds: int = 86400) -> DataFrame:
     """Each completed session that started inside a gym visit of the user's MAC address.

@@ -11,10 +11,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from millrace.functions.columns import utc_date
 from millrace.operators import graph as gr
 from millrace.operators import rules as ru
+from millrace.session import new_work_dir
 from millrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -150,6 +152,26 @@ def detect_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_bottlenecks(df: DataFrame, path: str) -> None:
-    """Write detected bottlenecks partitioned by UTC day."""
-    df.withColumn("date", utc_date("timestamp")).write.mode("overwrite").partitionBy("date") \
-        .parquet(path)
+    """Write detected bottlenecks by UTC day; days that `df` has replace those stored, others stay."""
+    (df.withColumn("date", utc_date("timestamp")).repartition("date", F.pmod(F.hash("path_id", "timestamp"), F.lit(16)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+
+
+def read_bottlenecks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored bottlenecks with their UTC `date`; `schema` is that of the detected rows."""
+    return spark.read.schema(StructType([*schema.fields, StructField("date", DateType())])).parquet(path)
+
+
+def daily_path_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """How many hours a day each node limited each path, and the reason given most often.
+
+    The bottlenecks of every instant are stored first. The newest day, which may have been
+    incomplete when it was first stored, is then run again and replaced on its own.
+    """
+    found, folder = detect_bottlenecks(spark, root), new_work_dir(spark, "bottlenecks")
+    write_bottlenecks(found, folder)
+    stored = read_bottlenecks(spark, folder, found.schema)
+    newest = stored.agg(F.max("date")).first()[0]
+    if newest:
+        write_bottlenecks(found.where(utc_date("timestamp") == F.lit(newest)), folder)
+    return gr.daily_path_bottlenecks(read_bottlenecks(spark, folder, found.schema))

@@ -1,18 +1,21 @@
 """Value-chain jobs over a folder of tables: flow reports and node profiles.
 
 Each job takes ``(spark, root)`` where ``root`` holds ``daily_flow``,
-``flow_history``, ``flow_nodes`` and ``node_links`` as Parquet tables.
+``flow_history``, ``flow_nodes``, ``node_links``, ``capacity_runs`` and
+``scenario_overrides`` as Parquet tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import flow as fl
 from millrace.operators import series as se
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, table_path
+
+FIRST_RUN_DAY = "2022-01-01"
+"""Day of the first value in the arrays of a capacity run."""
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +75,10 @@ def feasible_throughput(spark: SparkSession, root: str) -> DataFrame:
     return fl.feasible_throughput(_daily(spark, root), read_table(spark, root, "flow_nodes"))
 
 
-def flow_arrays_to_long(runs: DataFrame, start_date: str) -> DataFrame:
-    return fl.flow_arrays_to_long(runs, start_date)
+def flow_arrays_to_long(spark: SparkSession, root: str, start_date: str = FIRST_RUN_DAY) -> DataFrame:
+    """The daily arrays of the stored capacity run as dated long rows."""
+    runs = spark.read.parquet(table_path(root, "capacity_runs"))
+    return fl.flow_arrays_to_long(runs.withColumn("is_stage", F.col("ratio").isNotNull()), start_date)
 
 
 def flow_history_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +142,8 @@ def baseline_projection(spark: SparkSession, root: str, horizon: int = 365) -> D
     return se.baseline_projection(node_profile(spark, root), horizon)
 
 
-def apply_overrides(spark: SparkSession, root: str, overrides: DataFrame,
-                    scenarios: Sequence[str]) -> DataFrame:
+def apply_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """The profile parameters of every node under each stored scenario."""
+    overrides = spark.read.parquet(table_path(root, "scenario_overrides"))
+    scenarios = sorted(r[0] for r in overrides.select("scenario").where("scenario IS NOT NULL").distinct().collect())
     return se.apply_overrides(se.profile_long(node_profile(spark, root)), overrides, scenarios)

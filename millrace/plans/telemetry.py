@@ -64,6 +64,16 @@ def workout_bpm(spark: SparkSession, root: str) -> DataFrame:
                                 heart_rate(spark, root))
 
 
+def workout_bpm_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Heart-rate statistics per completed session, for users with and without a profile."""
+    return tel.session_heart_rates(workout_bpm(spark, root))
+
+
+def gym_busy_hours(spark: SparkSession, root: str) -> DataFrame:
+    """How many members each gym holds per hour of day, on weekdays and at weekends."""
+    return tel.gym_busy_hours(gym_logs(spark, root), read_table(spark, root, "date_lookup"))
+
+
 def workout_bpm_summary(spark: SparkSession, root: str,
                         as_of: str = tel.DEFAULT_AS_OF) -> DataFrame:
     """Heart-rate statistics per completed session with the user's demographics."""

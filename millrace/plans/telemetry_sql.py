@@ -131,6 +131,26 @@ FROM (SELECT user_id, workout_id, session_id, min(heartrate) AS min_bpm, avg(hea
 JOIN ({USER_BINS_SQL}) b ON b.user_id = s.user_id
 """
 
+WORKOUT_BPM_STATS_SQL = f"""
+SELECT user_id, workout_id, session_id, start_time, end_time, min(heartrate) AS min_bpm, avg(heartrate) AS avg_bpm,
+       max(heartrate) AS max_bpm, count(heartrate) AS num_recordings
+FROM ({WORKOUT_BPM_SQL}) w GROUP BY ALL
+"""
+
+GYM_BUSY_HOURS_SQL = f"""
+WITH v AS ({GYM_LOGS_SQL}),
+hours AS (SELECT date, week_part, h AS hour, CAST(date AS TIMESTAMP) + to_hours(CAST(h AS BIGINT)) AS begins
+          FROM date_lookup, range(24) r(h)),
+present AS (SELECT v.gym, d.date, d.week_part, d.hour, count(DISTINCT lower(v.mac_address)) AS n
+            FROM v JOIN hours d ON v.logout > v.login AND v.login < d.begins + INTERVAL 1 HOUR AND v.logout > d.begins
+            GROUP BY ALL)
+SELECT g.gym, d.week_part, CAST(d.hour AS INTEGER) AS hour, avg(coalesce(p.n, 0)) AS avg_members,
+       max(coalesce(p.n, 0)) AS peak_members
+FROM (SELECT DISTINCT gym FROM v) g CROSS JOIN hours d
+LEFT JOIN present p ON p.gym = g.gym AND p.date = d.date AND p.hour = d.hour
+GROUP BY ALL
+"""
+
 GYM_SUMMARY_SQL = f"""
 SELECT CAST(v.login AS DATE) AS date, v.gym, v.mac_address, c.workout_id, c.session_id,
        round((floor(epoch(v.logout)) - floor(epoch(v.login))) / 60.0, 2) AS minutes_in_gym,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
 import pandas as pd
 import pytest
 
-from millrace.operators.graph import classify_bottlenecks
+from millrace.operators.graph import classify_bottlenecks, daily_path_bottlenecks
 from millrace.plans import bottlenecks as bp
 from millrace.plans import bottlenecks_sql as sql
 from tests.compare import assert_same
@@ -215,3 +216,21 @@ def test_neighbour_classes_with_unknown_neighbours(spark):
     got = [tuple(r)[2:] for r in sorted(classify_bottlenecks(frame).collect(), key=lambda r: int(r.node_id))]
     assert got == [(0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 1, 1, 0),
                    (0, 1, 1, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (1, 0, 0, 0)]
+
+
+def test_stored_days_are_replaced_one_by_one_and_summed_up(spark, tmp_path):
+    desc = "bottleneck_desc array<struct<short_rule_desc:string>>"
+    schema = f"timestamp timestamp, path_id string, position int, node_id string, is_bottleneck boolean, {desc}"
+
+    def rows(day: int, hits: list) -> list:
+        return [(dt.datetime(2024, 1, day, h), "u_p", 0, "u_a", hit is not None, [(r,) for r in hit or []])
+                for h, hit in enumerate(hits)]
+
+    first = spark.createDataFrame(rows(1, [["x"], None]) + rows(2, [["x"], ["x"], ["x"]]), schema)
+    again = spark.createDataFrame(rows(2, [["b", "b", "a"], ["b"], ["a"], [None], None]), schema)
+    folder = str(tmp_path / "stored")
+    for found in (first, again, again):
+        bp.write_bottlenecks(found, folder)
+    got = daily_path_bottlenecks(bp.read_bottlenecks(spark, folder, first.schema)).collect()
+    assert sorted((r.date.day, r.instants, r.bottleneck_instants, r.main_reason) for r in got) == [
+        (1, 2, 1, "x"), (2, 5, 4, "a")]
