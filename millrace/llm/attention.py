@@ -1,8 +1,9 @@
 """A small causal self-attention model over classes of subword ids, in numpy.
 
-The model reads the subwords before a position and gives the probability of each class
-of the next one; inside its class, a subword has its share of the corpus counts. The
-product over a text is the text's probability. Long texts are read in overlapping
+Corpus counts say how likely a subword is after the one before it. The attention model
+reads all subwords before a position and raises or lowers the chances of each class of
+the next one, so that all subwords together keep a probability of one. The product over
+a text is the text's probability. Long texts are read in overlapping
 windows: each subword is scored once, with at least `WINDOW - STEP` subwords before it
 wherever the text has them.
 """
@@ -20,15 +21,27 @@ TRAIN_BATCH = 32
 RATE = 0.01
 
 
+SMOOTHING = 2.0
+"""Weight of the plain subword frequencies against what was counted after a subword."""
+
+
 class Vocabulary:
-    """Classes of subwords by how often they occur, and each one's share of its class."""
+    """Classes of subwords by frequency, and how likely each one is after another.
+
+    `before`, `after` and `times` count neighbours in words; the last id stands for the
+    border between words as well as for the end of a text, which `ends` counts.
+    """
 
-    def __init__(self, counts: np.ndarray):
-        weight = counts + 1.0
+    def __init__(self, size: int, before: np.ndarray, after: np.ndarray, times: np.ndarray, ends: int):
+        end = size - 1
+        opens, closes = (before == end) & (after != end), after == end
+        starts = np.bincount(after[opens], times[opens], size)
+        starts[end] = ends
+        inner = ~opens & ~closes
+        weight = starts + np.bincount(after[inner], times[inner], size) + 1.0
         order = np.argsort(-weight, kind="stable")
-        self.classes = np.empty(len(counts), np.int32)
-        self.inputs = np.empty(len(counts), np.int32)
-        alone = min(CLASSES // 2, len(counts))
+        self.size, self.classes, self.inputs = size, np.empty(size, np.int32), np.empty(size, np.int32)
+        alone = min(CLASSES // 2, size)
         rest = np.cumsum(weight[order[alone:]])
         self.classes[order[:alone]] = np.arange(alone)
         if len(rest):
@@ -37,8 +50,33 @@ class Vocabulary:
         near = order[:INPUTS - CLASSES]
         self.inputs[:] = INPUTS - CLASSES + self.classes
         self.inputs[near] = np.arange(len(near))
-        self.mass = np.bincount(self.classes, weight, CLASSES)
-        self.share = np.log(weight / self.mass[self.classes]).astype(np.float32)
+        self.inputs[end] = INPUTS
+
+        by_pair = np.argsort(before[inner] * size + after[inner])
+        first, second, counted = (x[inner][by_pair] for x in (before, after, times))
+        self.pairs, self.times = first * size + second, counted.astype(np.float64)
+        self.follows = np.zeros(size, bool)
+        self.follows[second] = True
+        self.any = SMOOTHING * weight / weight.sum()
+        self.start = starts / max(starts.sum(), 1)
+        self.closed = np.bincount(before[closes], times[closes], size)
+        self.closed[end] = starts.sum()
+        self.total = np.bincount(first, counted, size) + self.closed + SMOOTHING
+        shares = np.bincount(first * CLASSES + self.classes[second], counted, size * CLASSES).reshape(size, CLASSES)
+        for spread, amount in ((self.start, self.closed), (self.any, np.ones(size))):
+            shares += amount[:, None] * np.bincount(self.classes, spread, CLASSES)
+        self.shares = (shares / self.total[:, None]).astype(np.float32)
+        """Probability of every class after each subword."""
+
+    def log_after(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Natural log probability of `ids`, each after the subword in `before`."""
+        found = self.closed[before] * self.start[ids] + self.any[ids]
+        at = np.flatnonzero(self.follows[ids])
+        if len(at):
+            pair = before[at].astype(np.int64) * self.size + ids[at]
+            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            found[at] += np.where(self.pairs[place] == pair, self.times[place], 0)
+        return np.log(found / self.total[before])
 
 
 class Attention:
@@ -57,15 +95,15 @@ class Attention:
             at += size
 
     @classmethod
-    def new(cls, mass: np.ndarray) -> Attention:
-        """Random weights that give every class its share of the corpus."""
+    def new(cls) -> Attention:
+        """Random weights that leave the chances of all classes nearly as they are."""
         size = sum(int(np.prod(s)) for s in cls.SHAPES.values())
         model = cls(np.random.default_rng(3).normal(0, 0.1, size).astype(np.float32))
         model.head *= 0.1
-        model.bias[:] = np.log((mass + 1) / (mass + 1).sum())
+        model.bias[:] = 0
         return model
 
-    def _forward(self, inputs: np.ndarray):
+    def _forward(self, inputs: np.ndarray, shares: np.ndarray):
         x = self.embed[inputs] + self.place
         q, k, v = x @ self.query, x @ self.key, x @ self.value
         a = q @ k.transpose(0, 2, 1)
@@ -78,11 +116,15 @@ class Attention:
         h = x + mixed @ self.out
         z = h.reshape(-1, WIDTH) @ self.head
         z += self.bias
+        z += np.log(shares)
         z -= z.max(-1, keepdims=True)
         return x, q, k, v, a, mixed, h, z
 
-    def log_classes(self, inputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Natural log probability of the wanted class at every place of the windows."""
+    def log_gains(self, inputs: np.ndarray, wanted: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """By how much the context raises the log probability of the wanted class at every place.
+
+        `shares` has the class probabilities before the context counts, a row for each place.
+        """
         x = (self.embed[inputs] + self.place).reshape(-1, WIDTH)
         q, k, v = ((x @ w).reshape(-1, WINDOW, WIDTH) for w in (self.query * WIDTH ** -0.5, self.key, self.value))
         a = q @ k.transpose(0, 2, 1)
@@ -91,16 +133,18 @@ class Attention:
         mixed = (a @ v).reshape(-1, WIDTH)
         mixed /= a.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), a.dtype)
         z = (x + mixed @ self.out) @ self.head
-        own = z[np.arange(len(z)), wanted.ravel()] + self.bias[wanted.ravel()]
-        found = own - np.log(np.exp(z, out=z) @ np.exp(self.bias))
+        z += self.bias
+        each = np.arange(len(z))
+        own = z[each, wanted.ravel()]
+        found = own - np.log(np.einsum("ij,ij->i", np.exp(z, out=z), shares))
         if not np.isfinite(found).all():
-            z = self._forward(inputs)[-1]
-            found = z[np.arange(len(z)), wanted.ravel()] - np.log(np.exp(z).sum(-1))
+            z = self._forward(inputs, shares)[-1]
+            found = (z[each, wanted.ravel()] - np.log(np.exp(z).sum(-1))) - np.log(shares[each, wanted.ravel()])
         return found.reshape(wanted.shape)
 
-    def gradient(self, inputs: np.ndarray, wanted: np.ndarray, real: np.ndarray) -> np.ndarray:
+    def gradient(self, inputs: np.ndarray, wanted: np.ndarray, shares: np.ndarray, real: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss over the places where `real` holds."""
-        x, q, k, v, a, mixed, h, z = self._forward(inputs)
+        x, q, k, v, a, mixed, h, z = self._forward(inputs, shares)
         out = Attention(np.zeros_like(self.flat))
         p = np.exp(z)
         p /= p.sum(-1, keepdims=True)
@@ -123,9 +167,9 @@ class Attention:
 
 
 def windows(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary):
-    """Cut consecutive texts into windows: inputs, wanted classes, and which places to score.
+    """Cut consecutive texts into windows: the subword before each place, the wanted class, whether to score it.
 
-    Place `i` of a window reads the subwords before it; a text starts from a mark of its own.
+    Place `i` of a window reads the subwords before it; the end of a text stands before the next one.
     """
     sizes = np.diff(cuts)
     counts = np.maximum(1, -(-(sizes - WINDOW) // STEP) + 1) * (sizes > 0)
@@ -134,18 +178,21 @@ def windows(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary):
     place = (number * STEP)[:, None] + np.arange(WINDOW)
     inside = place < sizes[text][:, None]
     at = np.minimum(cuts[text][:, None] + place, max(len(ids) - 1, 0))
-    inputs = np.where(place > 0, vocabulary.inputs[ids[np.maximum(at - 1, 0)]], INPUTS)
+    before = np.where(place > 0, ids[np.maximum(at - 1, 0)], vocabulary.size - 1)
     fresh = (number == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - STEP)
-    return inputs, vocabulary.classes[ids[at]], inside & fresh, text
+    return before, vocabulary.classes[ids[at]], inside & fresh, text
 
 
 def score_texts(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary, model: Attention) -> np.ndarray:
     """Natural log probability of each of the consecutive texts that `cuts` marks in `ids`."""
-    inputs, wanted, scored, text = windows(ids, cuts, vocabulary)
-    total = np.add.reduceat(np.append(vocabulary.share[ids], 0).astype(np.float64), cuts[:-1]) * (np.diff(cuts) > 0)
-    for at in range(0, len(inputs), BATCH):
+    before, wanted, scored, text = windows(ids, cuts, vocabulary)
+    last = np.append(vocabulary.size - 1, ids[:-1])[:len(ids)]
+    last[cuts[:-1][np.diff(cuts) > 0]] = vocabulary.size - 1
+    total = np.add.reduceat(np.append(vocabulary.log_after(last, ids), 0), cuts[:-1]) * (np.diff(cuts) > 0)
+    for at in range(0, len(before), BATCH):
         part = slice(at, at + BATCH)
-        found = model.log_classes(inputs[part], wanted[part]) * scored[part]
+        found = model.log_gains(vocabulary.inputs[before[part]], wanted[part],
+                                vocabulary.shares[before[part].ravel()]) * scored[part]
         total += np.bincount(text[part], found.sum(1), len(total))
     return total
 
@@ -153,14 +200,15 @@ def score_texts(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary, model
 def train(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary, start: np.ndarray,
           rate: float = RATE) -> tuple[np.ndarray, int]:
     """One pass of Adam over the texts from the given weights; new weights and subwords read."""
-    inputs, wanted, scored, _ = windows(ids, cuts, vocabulary)
-    order = np.random.default_rng(5).permutation(len(inputs))
+    before, wanted, scored, _ = windows(ids, cuts, vocabulary)
+    order = np.random.default_rng(5).permutation(len(before))
     model = Attention(start.copy())
     mean, square = np.zeros_like(start), np.zeros_like(start)
     steps = -(-len(order) // TRAIN_BATCH)
     for i in range(steps):
         part = order[i * TRAIN_BATCH:(i + 1) * TRAIN_BATCH]
-        g = model.gradient(inputs[part], wanted[part], scored[part])
+        g = model.gradient(vocabulary.inputs[before[part]], wanted[part], vocabulary.shares[before[part].ravel()],
+                           scored[part])
         mean += 0.1 * (g - mean)
         square += 0.01 * (g * g - square)
         pace = rate * (1 - 0.9 * i / steps)

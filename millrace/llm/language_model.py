@@ -1,7 +1,7 @@
 """Scores texts with language models of the corpus: word frequencies and causal attention.
 
 All training texts are counted: word counts are a table as large as the vocabulary, and
-the subword counts that the attention model rests on come from it. The attention weights
+the counts of neighbouring subwords that the attention model rests on come from it. The attention weights
 are learned from one training text in `LEARN_ONE_IN`, side by side on as many workers as
 those texts need, whose weights are then averaged.
 """
@@ -27,6 +27,8 @@ TEXTS_PER_WORKER = 1024
 PASSES = 2
 COMMON_WORDS = 1_000_000
 """Most words whose counts every executor holds (16 MB); the counts of the others are joined."""
+COMMON_PAIRS = 1_000_000
+"""Most pairs of neighbouring subwords whose counts every executor holds; rarer ones count as unseen."""
 MEMO_WORDS = 300_000
 
 
@@ -73,23 +75,41 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             .agg(F.sum("count").alias("count")))
 
 
-def _piece_counts(words: DataFrame, model, size: int) -> np.ndarray:
-    """How often each subword occurs in all the counted words."""
+def _piece_pairs(words: DataFrame, model, size: int) -> DataFrame:
+    """How often one subword follows another inside the counted words: `before`, `after`, `count`.
+
+    The id behind the last subword stands for the borders of a word.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, total = _word_pieces(model.value).library, np.zeros(size, np.int64)
+        library, end = _word_pieces(model.value).library, size - 1
         for batch in batches:
             ids = library.encode([w.decode() for w in batch.column(0).to_pylist()], num_threads=1)
-            weights = np.repeat(batch.column(1).to_numpy(), [len(i) for i in ids])
-            total += np.bincount(np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), weights,
-                                 size).astype(np.int64)
-        at = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(at), pa.array(total[at])], ["piece", "count"])
+            flat = np.array([end, *(i for word in ids for i in (*word, end))], np.int64)
+            weights = np.repeat(batch.column(1).to_numpy(), [len(i) + 1 for i in ids])
+            pairs, at = np.unique(flat[:-1] * size + flat[1:], return_inverse=True)
+            yield pa.record_batch([pa.array(pairs // size), pa.array(pairs % size),
+                                   pa.array(np.bincount(at, weights, len(pairs)).astype(np.int64))],
+                                  ["before", "after", "count"])
+
+    return (words.select("word", "count").mapInArrow(count, "before long, after long, count long")
+            .groupBy("before", "after").agg(F.sum("count").alias("count")))
+
+
+def _least_count(counted: DataFrame, most: int) -> int:
+    """The smallest `count` from which on the table has at most `most` rows."""
+    kept = 0
+    for count, n in counted.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toLocalIterator():
+        kept += n
+        if kept > most:
+            return count + 1
+    return 1
 
-    found = (words.select("word", "count").mapInArrow(count, "piece long, count long")
-             .groupBy("piece").agg(F.sum("count").alias("count")).toPandas())
-    counts = np.zeros(size, np.int64)
-    counts[found["piece"]] = found["count"]
-    return counts
+
+def _vocabulary(words: DataFrame, model, size: int, ends: int) -> Vocabulary:
+    pairs = _piece_pairs(words, model, size).checkpoint()
+    border = (F.col("before") == size - 1) | (F.col("after") == size - 1)
+    known = pairs.where(border | (F.col("count") >= _least_count(pairs, COMMON_PAIRS))).orderBy("before", "after").toArrow()
+    return Vocabulary(size, *(known[c].to_numpy() for c in ("before", "after", "count")), ends)
 
 
 def _averaged(parts: DataFrame) -> np.ndarray:
@@ -151,18 +171,11 @@ def score_language(texts: DataFrame, model_file: str, learn_from: Column, key: s
     ends = texts.where("train").count()
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    pieces = _piece_counts(words, model, size)
-    pieces[-1] = ends
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(pieces))
+    vocabulary = spark.sparkContext.broadcast(_vocabulary(words, model, size, ends))
     chosen = texts.where(F.col("train") & (F.pmod(F.xxhash64("id"), F.lit(LEARN_ONE_IN)) == 0)).select("id", "text")
-    weights = _learn(chosen, model, vocabulary, Attention.new(vocabulary.value.mass).flat)
+    weights = _learn(chosen, model, vocabulary, Attention.new().flat)
 
-    kept, least = 0, 1
-    for count, n in words.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toLocalIterator():
-        kept += n
-        if kept > COMMON_WORDS:
-            least = count + 1
-            break
+    least = _least_count(words, COMMON_WORDS)
     common = words.where(F.col("count") >= least).select("hash", "count").orderBy("hash").toArrow()
     order = np.argsort(common["hash"].to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast((common["hash"].to_numpy().view(np.uint64)[order],

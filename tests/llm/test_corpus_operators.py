@@ -166,13 +166,20 @@ def test_urls_by_rule_and_by_links(spark):
 
 def test_attention_gradient_and_windows():
     rng = np.random.default_rng(0)
-    vocabulary = attention.Vocabulary(np.bincount(rng.integers(0, 2000, 9000), minlength=2000))
-    model = attention.Attention(attention.Attention.new(vocabulary.mass).flat.astype(np.float64))
+    pairs = np.unique(rng.integers(0, 2000 * 2000, 9000))
+    vocabulary = attention.Vocabulary(2000, pairs // 2000, pairs % 2000, rng.integers(1, 50, len(pairs)), 90)
+    every = np.arange(2000)
+    for before in (0, 7, 1999):
+        after = np.exp(vocabulary.log_after(np.full(2000, before), every))
+        assert after.sum() == pytest.approx(1)
+        assert np.bincount(vocabulary.classes, after, attention.CLASSES) == pytest.approx(vocabulary.shares[before], rel=1e-4)
+    model = attention.Attention(attention.Attention.new().flat.astype(np.float64))
     ids, cuts = rng.integers(0, 2000, 120), np.array([0, 50, 50, 120])
-    inputs, wanted, scored, text = attention.windows(ids, cuts, vocabulary)
+    before, wanted, scored, text = attention.windows(ids, cuts, vocabulary)
     assert np.bincount(text, scored.sum(1), 3).tolist() == [50, 0, 70]
-    loss = lambda w: -(attention.Attention(w).log_classes(inputs, wanted) * scored).sum() / scored.sum()
-    slope = model.gradient(inputs, wanted, scored)
+    inputs, shares = vocabulary.inputs[before], vocabulary.shares[before.ravel()].astype(np.float64)
+    loss = lambda w: -(attention.Attention(w).log_gains(inputs, wanted, shares) * scored).sum() / scored.sum()
+    slope = model.gradient(inputs, wanted, shares, scored)
     for i in np.argsort(-np.abs(slope))[:200:9]:
         step = np.zeros_like(slope)
         step[i] = 1e-5
