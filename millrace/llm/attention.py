@@ -53,8 +53,8 @@ class Vocabulary:
         self.inputs[end] = INPUTS
 
         by_pair = np.argsort(before[inner] * size + after[inner])
-        first, second, counted = (x[inner][by_pair] for x in (before, after, times))
-        self.pairs, self.times = first * size + second, counted.astype(np.float64)
+        first, second, counted = (x[inner][by_pair] for x in (before, after, times.astype(np.float64)))
+        self.pairs, self.times = first * size + second, counted
         self.follows = np.zeros(size, bool)
         self.follows[second] = True
         self.any = SMOOTHING * weight / weight.sum()
@@ -62,7 +62,7 @@ class Vocabulary:
         self.closed = np.bincount(before[closes], times[closes], size)
         self.closed[end] = starts.sum()
         self.total = np.bincount(first, counted, size) + self.closed + SMOOTHING
-        shares = np.bincount(first * CLASSES + self.classes[second], counted, size * CLASSES).reshape(size, CLASSES)
+        shares = np.bincount(first * CLASSES + self.classes[second], counted, size * CLASSES).reshape(size, CLASSES) + 0.0
         for spread, amount in ((self.start, self.closed), (self.any, np.ones(size))):
             shares += amount[:, None] * np.bincount(self.classes, spread, CLASSES)
         self.shares = (shares / self.total[:, None]).astype(np.float32)
