@@ -1,30 +1,31 @@
-"""Finds benchmark questions in documents, also with other numbers, names or units put in.
-
-Words become a template: numbers, capitalised words and units of measure turn into typed
-placeholders, all other words stay, in lower case. Each question is cut into blocks of
-eight words; a document matches a block where eight consecutive template words are equal.
-Blocks of one question that lie in the right places of one document are then checked
-together: the same value in the question must always have the same counterpart in the
-document, as when a question was copied or given new values.
+"""Finds benchmark questions in documents, also in other letter case or with other values put in.
+
+Texts are compared as templates: numbers, units of measure and
+capitalised words each turn into one typed placeholder, all other words stay, without
+regard to case. As capitals differ between copies, a second template keeps the names as
+words. Stretches of words that a document shares with a question are linked in order; the same value in the question must always have the
+same counterpart in the document, as when a question was copied or given new values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.text import column_slices, split_words, text_bytes, window_hashes
+from millrace.llm.text import column_slices, mix, split_words, text_bytes, window_hashes
 
 BLOCK = 8
+"""Fewest words in common with a question of that many words."""
 LEAST_WORDS = 4
 LEAST_PERCENT = 40
-"""Share of a question's blocks that a document must hold."""
-HASHES_AT_ONCE = 2_000_000
-"""Block hashes sent to all executors at once (16 MB); larger benchmarks take several passes."""
+"""Share of a question's words that a document must hold."""
+QUESTION_BYTES = 8_000_000
+"""Question text sent to all executors at once; larger benchmarks take several passes."""
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hours minutes seconds days "
          "weeks months years miles meters metres kilometers feet inches pounds grams kilograms liters "
@@ -36,98 +37,193 @@ _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 _UNIT_HASHES = np.sort(split_words(pa.array(UNITS, pa.large_string())).hash)
 
 
-def _template(texts: pa.Array):
-    """Words of the texts, their template values, and for placeholders what they stand for (else 0)."""
-    words = split_words(texts, lower=True, letters=_LETTERS)
-    data, _ = text_bytes(texts)
-    head = data[words.start]
-    second = data[np.minimum(words.start + 1, max(len(data) - 1, 0))] if len(data) else head
-    number = (head >= 48) & (head < 58)
-    name = (head >= 65) & (head < 91) | (head == 0xC3) & (second >= 0x80) & (second < 0x9F)
-    unit = np.zeros(len(head), bool)
-    unit[1:] = number[:-1] & (words.row[1:] == words.row[:-1]) & np.isin(words.hash[1:], _UNIT_HASHES)
-    values = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words.hash)
-    return words, values, np.where(number | unit | name, words.hash, np.uint64(0))
+class Template(NamedTuple):
+    """Texts as words and placeholders, one text after the other."""
 
+    values: np.ndarray
+    slots: np.ndarray
+    """What a placeholder stands for, 0 for words."""
+    row: np.ndarray
+    begin: np.ndarray
+    """The first word of each value, and at the end the number of words."""
+    words: np.ndarray
 
-def _lists(slots: np.ndarray, at: np.ndarray, n: int) -> pa.Array:
-    cuts = pa.array(np.arange(len(at) + 1) * n, pa.int32())
-    return pa.ListArray.from_arrays(cuts, pa.array(slots[at[:, None] + np.arange(n)].ravel().view(np.int64)))
 
+def _fold(text: str) -> str:
+    return text.upper().casefold()
 
-def _question_blocks(questions: DataFrame) -> DataFrame:
-    """Blocks of every question: the whole of a short one; the last block of a long one may overlap."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, part in column_slices(batch.column(1)):
-                words, values, slots = _template(part)
-                for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-                    if b - a >= LEAST_WORDS:
-                        n = min(BLOCK, b - a)
-                        places = np.unique([*range(a, b - n + 1, n), b - n])
-                        count = len(places)
-                        yield pa.record_batch(
-                            [pa.repeat(batch.column(0)[at + i], count), pa.array([n] * count, pa.int32()),
-                             pa.array(window_hashes(values[a:b], n)[places - a].view(np.int64)),
-                             pa.array(places - a, pa.int64()), pa.array([count] * count, pa.int64()),
-                             _lists(slots, places, n)],
-                            ["item", "n", "hash", "place", "blocks", "wanted"])
-
-    return questions.mapInArrow(cut, "item long, n int, hash long, place long, blocks long, wanted array<long>")
-
-
-def _hits(texts: DataFrame, hashes: dict[int, np.ndarray]) -> DataFrame:
-    """Places in the documents where one of the given block hashes, by block length, occurs."""
-    shared = texts.sparkSession.sparkContext.broadcast(hashes)
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _templates(texts: pa.Array) -> tuple[Template, Template]:
+    """The texts with names as placeholders, and with names as words."""
+    folded = pa.array([_fold(t) for t in texts.to_pylist()], pa.large_string())
+    words = split_words(folded, letters=_LETTERS)
+    raw = text_bytes(texts)[0]
+    starts = split_words(texts, letters=_LETTERS).start
+    head, second = raw[starts], raw[np.minimum(starts + 1, max(len(raw) - 1, 0))]
+    number = (head >= 48) & (head < 58)
+    follows = np.zeros(len(head), bool)
+    follows[1:] = words.row[1:] == words.row[:-1]
+    unit = follows & np.roll(number, 1) & ~number & np.isin(words.hash, _UNIT_HASHES)
+    name = ((head >= 65) & (head < 91) | (head == 0xC3) & (second >= 0x80) & (second < 0x9F)) & ~unit
+    joined = np.zeros(len(head), bool)
+
+    def template(name: np.ndarray, joined: np.ndarray) -> Template:
+        begin = np.flatnonzero(~joined)
+        values = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words.hash)[begin]
+        place = np.arange(len(joined)) - np.repeat(begin, np.diff(begin, append=len(joined)))
+        parts = mix(words.hash + place.astype(np.uint64))
+        slots = np.add.reduceat(parts, begin) if len(begin) else parts
+        return Template(values, np.where((number | unit | name)[begin], slots, np.uint64(0)), words.row[begin],
+                        np.append(begin, len(joined)), words.hash)
+
+    return template(name, joined), template(np.zeros_like(name), joined)
+
+
+class Questions(NamedTuple):
+    """Questions of one kind of template, and by window length the sorted windows and where they stand."""
+
+    template: Template
+    sizes: np.ndarray
+    windows: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _index(texts: pa.Array) -> list[Questions]:
+    """Windows at every word of the questions, half as long as a short question so that one more word leaves some."""
+    found = []
+    for template, least in zip(_templates(texts), (LEAST_WORDS, 1)):
+        sizes = np.bincount(template.row, minlength=len(texts))
+        long = np.bincount(template.row, np.diff(template.begin), len(texts)) >= LEAST_WORDS
+        lengths = np.where(long & (sizes >= least), np.minimum(sizes, np.clip(sizes // 2, LEAST_WORDS, BLOCK)), 0)
+        windows = {}
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            hashes = window_hashes(template.values, n)
+            row = template.row[:len(hashes)]
+            spots = np.flatnonzero((lengths[row] == n) & (template.row[n - 1:] == row))
+            spots = spots[np.argsort(hashes[spots], kind="stable")]
+            windows[n] = hashes[spots], spots
+        found.append(Questions(template, sizes, windows))
+    return found
+
+
+def _stretches(texts: Template, asked: Questions, n: int) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
+    """Text, question and their common stretches (place in the texts, in the questions, length), if long enough."""
+    known, spots = asked.windows[n]
+    hashes = window_hashes(texts.values, n)
+    low = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    at = np.flatnonzero((known[low] == hashes) & (texts.row[n - 1:] == texts.row[:len(hashes)]))
+    low = low[at]
+    times = np.searchsorted(known, hashes[at], "right") - low
+    at, low = np.repeat(at, times), np.repeat(low - np.cumsum(times) + times, times)
+    spot = spots[low + np.arange(len(low))]
+    row, question = texts.row[at], asked.template.row[spot]
+    order = np.lexsort((at, at - spot, question, row))
+    at, spot, row, question = at[order], spot[order], row[order], question[order]
+    cut = np.ones(len(at), bool)
+    cut[1:] = (np.diff(at) != 1) | (np.diff(spot) != 1) | (np.diff(row) != 0) | (np.diff(question) != 0)
+    cut = np.flatnonzero(cut)
+    length = np.diff(cut, append=len(at)) + n - 1
+    at, spot, row, question = at[cut], spot[cut], row[cut], question[cut]
+    pair = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | np.diff(question, prepend=-1).astype(bool))
+    if len(pair):
+        enough = np.add.reduceat(length, pair) >= _needed(asked.sizes[question[pair]])
+        for a, b in zip(pair[enough].tolist(), np.append(pair[1:], len(at))[enough].tolist()):
+            yield int(row[a]), int(question[a]), list(zip(at[a:b].tolist(), spot[a:b].tolist(), length[a:b].tolist()))
+
+
+def _needed(size):
+    """How many words of questions of this size a document must hold."""
+    return np.maximum(np.minimum(size, BLOCK), size * LEAST_PERCENT / 100)
+
+
+def _counterparts(texts: Template, asked: Template, at: int, spot: int, length: int) -> tuple[dict, set] | None:
+    """Counterpart of each value in a stretch, and the changed names at its ends; None if they contradict.
+
+    Capitalised words before or after the stretch may have joined a name at its ends, which
+    therefore has no certain counterpart.
+    """
+    values, ends = {}, set()
+    for i in np.flatnonzero(asked.slots[spot:spot + length]).tolist():
+        wanted, got = int(asked.slots[spot + i]), int(texts.slots[at + i])
+        if i in (0, length - 1) and asked.values[spot + i] == _NAME:
+            name = asked.words[asked.begin[spot + i]:asked.begin[spot + i + 1]]
+            run = texts.words[texts.begin[at + i]:texts.begin[at + i + 1]]
+            if not np.array_equal(name, run[-len(name):] if i == 0 else run[:len(name)]):
+                ends.add(wanted)
+        elif values.setdefault(wanted, got) != got:
+            return None
+    return values, ends
+
+
+def _best_copy(texts: Template, asked: Questions, question: int,
+               stretches: list[tuple[int, int, int]]) -> tuple[float, int] | None:
+    """Share of the question and number of changed values in the fullest copy that a text holds."""
+    size = int(asked.sizes[question])
+    chains, best = [], None
+    for at, spot, length in sorted(stretches):
+        own = _counterparts(texts, asked.template, at, spot, length)
+        if own is None:
+            continue
+        held, (values, ends) = length, own
+        for at_2, spot_2, end_2, held_2, values_2, ends_2 in reversed(chains):
+            if at_2 < at - size - BLOCK:
+                break
+            more = held_2 + spot + length - max(spot, end_2)
+            if (more > held and at_2 < at and spot_2 < spot and end_2 < spot + length
+                    and at - spot == at_2 - spot_2
+                    and all(values_2.get(k, v) == v for k, v in own[0].items())):
+                held, values, ends = more, values_2 | own[0], ends_2 | own[1]
+        chains.append((at, spot, spot + length, held, values, ends))
+        if held >= _needed(size):
+            changed = len(ends | {k for k, v in values.items() if k != v})
+            best = max(best or (0.0, 0), (held / size, -changed))
+    return best and (best[0], -best[1])
+
+
+def _find(texts: DataFrame, questions: pa.Table) -> DataFrame:
+    """Copies of the given questions in the texts."""
+    ids = questions.column(0).to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (ids, _index(questions.column(1).cast(pa.large_string()).combine_chunks())))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, kinds = shared.value
         for batch in batches:
-            for at, part in column_slices(batch.column(1)):
-                words, values, slots = _template(part)
-                for n, known in shared.value.items():
-                    if len(values) < n:
-                        continue
-                    windows = window_hashes(values, n)
-                    inside = words.row[n - 1:] == words.row[:len(windows)]
-                    place = np.minimum(np.searchsorted(known, windows), len(known) - 1)
-                    found = np.flatnonzero(inside & (known[place] == windows))
-                    if len(found):
-                        row = words.row[found]
-                        yield pa.record_batch(
-                            [batch.column(0).take(pa.array(row + at)), pa.array([n] * len(found), pa.int32()),
-                             pa.array(windows[found].view(np.int64)), pa.array(found - words.first[row], pa.int64()),
-                             _lists(slots, found, n)], ["id", "n", "hash", "at", "got"])
-
-    return texts.mapInArrow(probe, "id long, n int, hash long, at long, got array<long>")
+            for first, part in column_slices(batch.column(1)):
+                found = []
+                for template, asked in zip(_templates(part), kinds):
+                    for n in asked.windows:
+                        if len(template.values) >= n:
+                            for row, question, stretches in _stretches(template, asked, n):
+                                copy = _best_copy(template, asked, question, stretches)
+                                if copy:
+                                    found.append((first + row, ids[question], *copy))
+                if found:
+                    row, item, share, changed = zip(*found)
+                    yield pa.record_batch([batch.column(0).take(pa.array(row)), pa.array(item, pa.int64()),
+                                           pa.array(share, pa.float64()), pa.array(changed, pa.int32())],
+                                          ["id", "item", "share", "changed"])
+
+    return texts.mapInArrow(search, "id long, item long, share double, changed int")
 
 
 def find_leaks(texts: DataFrame, questions: DataFrame, key: str = "doc_id", text: str = "text",
                question_key: str = "item_id", question: str = "text") -> DataFrame:
-    """Documents that hold a benchmark question, as it is or with other values.
+    """Documents that hold a benchmark question, in any letter case, as it is or with other values.
 
-    Returns one row per document and question found: `key`, `question_key`, `share` (of
-    the question's blocks) and `changed` (values that differ from the question's). Null
-    and empty texts match nothing, nor do questions under four words; rows with a null
-    key are ignored; repeated rows count once.
+    Returns one row per document and question found: `key`, `question_key`, and for the
+    fullest copy `share` (of the question's words) and `changed` (values that differ from
+    the question's). Null and empty texts match nothing, nor do questions under four words;
+    rows with a null key are ignored; repeated rows count once.
     """
     texts = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    blocks = _question_blocks(questions.select(F.col(question_key).cast("long"), F.col(question))
-                              .where(F.col(question_key).isNotNull())).checkpoint()
-    kinds = blocks.select("n", "hash").distinct()
-    passes = max(1, -(-kinds.count() // HASHES_AT_ONCE))
-    hits = None
+    questions = (questions.select(F.col(question_key).cast("long").alias("item"), F.col(question).alias("text"))
+                 .where("item IS NOT NULL AND text IS NOT NULL").distinct())
+    size = questions.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = -(-size // QUESTION_BYTES) or 1
+    found = None
     for i in range(passes):
-        part = kinds.where(F.pmod(F.xxhash64("hash"), F.lit(passes)) == i).toPandas()
-        hashes = {int(n): np.sort(h.to_numpy().view(np.uint64)) for n, h in part.groupby("n")["hash"]}
-        found = _hits(texts, hashes)
-        hits = found if hits is None else hits.union(found)
-    pairs = F.filter(F.arrays_zip("wanted", "got"), lambda p: p["wanted"] != 0)
-    groups = (hits.join(blocks, ["n", "hash"])
-              .groupBy("id", "item", (F.col("at") - F.col("place")).alias("offset"))
-              .agg(F.count_distinct("place").alias("found"), F.first("blocks").alias("blocks"),
-                   F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    consistent = F.size(F.array_distinct("pairs.wanted")) == F.size("pairs")
-    return (groups.where((100 * F.col("found") >= LEAST_PERCENT * F.col("blocks")) & consistent)
-            .groupBy(F.col("id").alias(key), F.col("item").alias(question_key))
-            .agg(F.max(F.col("found") / F.col("blocks")).alias("share"),
-                 F.min(F.size(F.filter("pairs", lambda p: p["wanted"] != p["got"]))).alias("changed")))
+        part = _find(texts, questions.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i).toArrow())
+        found = part if found is None else found.union(part)
+    best = F.max(F.struct("share", (-F.col("changed")).alias("kept")))
+    return (found.groupBy(F.col("id").alias(key), F.col("item").alias(question_key)).agg(best.alias("best"))
+            .select(key, question_key, F.col("best.share").alias("share"), (-F.col("best.kept")).alias("changed")))

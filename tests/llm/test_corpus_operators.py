@@ -150,6 +150,15 @@ def test_leaks_with_other_values(spark):
     assert rows == {0: (9, 0), 1: (9, 2), 2: (9, 0)}
 
 
+def test_leaks_in_other_letter_case(spark):
+    question = "Marie fährt mit Jonas über die Straße nach Köln und zählt dort 12 große Schiffe am Ufer"
+    texts = ["so " + question.upper(), question.lower() + " ja", question.title(), question.lower().replace("12", "95")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(9, question)], "item_id long, text string")
+    rows = {r.doc_id: (r.share, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert rows == {0: (1, 0), 1: (1, 0), 2: (1, 0), 3: (1, 1)}
+
+
 def test_urls_by_rule_and_by_links(spark):
     link = '<a href="https://{}/x">'.format
     pages = [(1, "http://good.com/a", link("Friend.org") * 2), (2, "https://friend.org/b?x", ""), (3, "http://bad.net/es/1", ""),
