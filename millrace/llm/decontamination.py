@@ -1,9 +1,10 @@
 """Finds benchmark questions in documents, also in other letter case or with other values put in.
 
-Texts are compared as templates: numbers, units of measure and
-capitalised words each turn into one typed placeholder, all other words stay, without
+Texts are compared as templates: numbers with their separators, units of measure and runs
+of capitalised words each turn into one typed placeholder, all other words stay, without
 regard to case. As capitals differ between copies, a second template keeps the names as
-words. Stretches of words that a document shares with a question are linked in order; the same value in the question must always have the
+words. Stretches of words that a document shares with a question are linked in order, with
+a few words more or less between them; the same value in the question must always have the
 same counterpart in the document, as when a question was copied or given new values.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm.text import column_slices, mix, split_words, text_bytes, window_hashes
 
 BLOCK = 8
-"""Fewest words in common with a question of that many words."""
+"""Fewest words in common with a question of that many words; also how far stretches may shift."""
 LEAST_WORDS = 4
 LEAST_PERCENT = 40
 """Share of a question's words that a document must hold."""
@@ -33,6 +34,7 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hour
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_SEPARATORS = np.frombuffer(b".,'/:", np.uint8)
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 _UNIT_HASHES = np.sort(split_words(pa.array(UNITS, pa.large_string())).hash)
 
@@ -57,7 +59,7 @@ def _templates(texts: pa.Array) -> tuple[Template, Template]:
     """The texts with names as placeholders, and with names as words."""
     folded = pa.array([_fold(t) for t in texts.to_pylist()], pa.large_string())
     words = split_words(folded, letters=_LETTERS)
-    raw = text_bytes(texts)[0]
+    raw, data = text_bytes(texts)[0], text_bytes(folded)[0]
     starts = split_words(texts, letters=_LETTERS).start
     head, second = raw[starts], raw[np.minimum(starts + 1, max(len(raw) - 1, 0))]
     number = (head >= 48) & (head < 58)
@@ -65,7 +67,8 @@ def _templates(texts: pa.Array) -> tuple[Template, Template]:
     follows[1:] = words.row[1:] == words.row[:-1]
     unit = follows & np.roll(number, 1) & ~number & np.isin(words.hash, _UNIT_HASHES)
     name = ((head >= 65) & (head < 91) | (head == 0xC3) & (second >= 0x80) & (second < 0x9F)) & ~unit
-    joined = np.zeros(len(head), bool)
+    joined = follows & number & np.roll(number, 1)
+    joined[1:] &= (words.start[1:] - words.end[:-1] == 1) & np.isin(data[words.end[:-1]], _SEPARATORS)
 
     def template(name: np.ndarray, joined: np.ndarray) -> Template:
         begin = np.flatnonzero(~joined)
@@ -76,7 +79,7 @@ def _templates(texts: pa.Array) -> tuple[Template, Template]:
         return Template(values, np.where((number | unit | name)[begin], slots, np.uint64(0)), words.row[begin],
                         np.append(begin, len(joined)), words.hash)
 
-    return template(name, joined), template(np.zeros_like(name), joined)
+    return template(name, joined | follows & name & np.roll(name, 1)), template(np.zeros_like(name), joined)
 
 
 class Questions(NamedTuple):
@@ -169,7 +172,7 @@ def _best_copy(texts: Template, asked: Questions, question: int,
                 break
             more = held_2 + spot + length - max(spot, end_2)
             if (more > held and at_2 < at and spot_2 < spot and end_2 < spot + length
-                    and at - spot == at_2 - spot_2
+                    and abs(at - spot - at_2 + spot_2) <= BLOCK
                     and all(values_2.get(k, v) == v for k, v in own[0].items())):
                 held, values, ends = more, values_2 | own[0], ends_2 | own[1]
         chains.append((at, spot, spot + length, held, values, ends))

@@ -159,6 +159,21 @@ def test_leaks_in_other_letter_case(spark):
     assert rows == {0: (1, 0), 1: (1, 0), 2: (1, 0), 3: (1, 1)}
 
 
+def test_leaks_with_values_of_other_width(spark):
+    train = "A train travels 60 km in 2 hours and then 90 km in 3 hours so what is its average speed"
+    shop = "Alice sells 40 pens to Bob and then Bob sells half of them to Alice so how many has Bob now"
+    plain = "which of the two old bridges over the river was built before the great flood"
+    half = plain.split()[:7], plain.split()[7:]
+    texts = [train.replace("60", "62.5").replace("2 ", "2.5 ").replace("90", "90.5").replace("3 ", "3.5 "),
+             "Question: " + shop.replace("Bob", "Carol Ann Lee").replace("40", "1,250"),
+             " ".join([*half[0], "very", *half[1]]), shop.replace("Bob", "Dan", 1).replace("to Alice", "to Eve"),
+             train.replace("60", "7") + " " + train.replace("60", "1,000.5")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, train), (2, shop), (3, plain)], "item_id long, text string")
+    rows = {r.doc_id: (r.item_id, r.share, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert {k: rows[k] for k in (0, 1, 2, 4)} == {0: (1, 1, 4), 1: (2, 1, 2), 2: (3, 1, 0), 4: (1, 1, 1)}
+
+
 def test_urls_by_rule_and_by_links(spark):
     link = '<a href="https://{}/x">'.format
     pages = [(1, "http://good.com/a", link("Friend.org") * 2), (2, "https://friend.org/b?x", ""), (3, "http://bad.net/es/1", ""),
