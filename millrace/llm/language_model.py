@@ -2,8 +2,8 @@
 
 All training texts are counted: word counts are a table as large as the vocabulary, and
 the counts of neighbouring subwords that the attention model rests on come from it. The attention weights
-are learned from one training text in `LEARN_ONE_IN`, side by side on as many workers as
-those texts need, whose weights are then averaged.
+are learned from all training texts too, side by side on as many workers as they need,
+whose weights are then averaged.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from sentencepiece import SentencePieceProcessor
 from millrace.llm.attention import RATE, Attention, Vocabulary, score_texts, train
 from millrace.llm.text import column_slices, split_words, text_bytes
 
-LEARN_ONE_IN = 32
 TEXTS_PER_WORKER = 1024
 PASSES = 2
 COMMON_WORDS = 1_000_000
@@ -172,8 +171,7 @@ def score_language(texts: DataFrame, model_file: str, learn_from: Column, key: s
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     vocabulary = spark.sparkContext.broadcast(_vocabulary(words, model, size, ends))
-    chosen = texts.where(F.col("train") & (F.pmod(F.xxhash64("id"), F.lit(LEARN_ONE_IN)) == 0)).select("id", "text")
-    weights = _learn(chosen, model, vocabulary, Attention.new().flat)
+    weights = _learn(texts.where("train").select("id", "text"), model, vocabulary, Attention.new().flat)
 
     least = _least_count(words, COMMON_WORDS)
     common = words.where(F.col("count") >= least).select("hash", "count").orderBy("hash").toArrow()

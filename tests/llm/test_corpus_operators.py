@@ -210,6 +210,15 @@ def test_attention_gradient_and_windows():
         assert abs((loss(model.flat + step) - loss(model.flat - step)) / 2e-5 - slope[i]) < 1e-6
 
 
+def test_attention_learns_from_every_training_text(corpus, monkeypatch):
+    texts, df = corpus
+    learned = []
+    monkeypatch.setattr(language_model, "_learn", lambda chosen, model, vocabulary, start: (
+        learned.extend(r.id for r in chosen.collect()), start)[1])
+    language_model.score_language(df, tokenizer("piece_bpe_32k.model"), F.col("doc_id") % 3 > 0)
+    assert set(learned) == {i for i in texts if i % 3}
+
+
 def test_word_frequency_scores(corpus, monkeypatch):
     texts, df = corpus
     monkeypatch.setattr(language_model, "COMMON_WORDS", 50)
