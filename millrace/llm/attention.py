@@ -10,6 +10,8 @@ wherever the text has them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 WINDOW, STEP = 32, 28
@@ -30,15 +32,22 @@ class Vocabulary:
 
     `before`, `after` and `times` count neighbours in words; the last id stands for the
     border between words as well as for the end of a text, which `ends` counts.
+
+    Pairs inside words may be left out if `rare` says how often each subword ends one of them,
+    and `rare_shares`, given the classes, how often each class follows each subword in them.
+    Totals and class shares then cover all pairs, and `rare_pairs` finds those whose own
+    counts are still to be added.
     """
 
-    def __init__(self, size: int, before: np.ndarray, after: np.ndarray, times: np.ndarray, ends: int):
+    def __init__(self, size: int, before: np.ndarray, after: np.ndarray, times: np.ndarray, ends: int,
+                 rare: np.ndarray | None = None, rare_shares: Callable[[np.ndarray], np.ndarray] | None = None):
         end = size - 1
         opens, closes = (before == end) & (after != end), after == end
         starts = np.bincount(after[opens], times[opens], size)
         starts[end] = ends
         inner = ~opens & ~closes
-        weight = starts + np.bincount(after[inner], times[inner], size) + 1.0
+        self.rare = np.zeros(size, bool) if rare is None else rare > 0
+        weight = starts + np.bincount(after[inner], times[inner], size) + (0 if rare is None else rare) + 1.0
         order = np.argsort(-weight, kind="stable")
         self.size, self.classes, self.inputs = size, np.empty(size, np.int32), np.empty(size, np.int32)
         alone = min(CLASSES // 2, size)
@@ -61,8 +70,10 @@ class Vocabulary:
         self.start = starts / max(starts.sum(), 1)
         self.closed = np.bincount(before[closes], times[closes], size)
         self.closed[end] = starts.sum()
-        self.total = np.bincount(first, counted, size) + self.closed + SMOOTHING
         shares = np.bincount(first * CLASSES + self.classes[second], counted, size * CLASSES).reshape(size, CLASSES) + 0.0
+        if rare_shares:
+            shares += rare_shares(self.classes)
+        self.total = shares.sum(1) + self.closed + SMOOTHING
         for spread, amount in ((self.start, self.closed), (self.any, np.ones(size))):
             shares += amount[:, None] * np.bincount(self.classes, spread, CLASSES)
         self.shares = (shares / self.total[:, None]).astype(np.float32)
@@ -70,14 +81,30 @@ class Vocabulary:
 
     def log_after(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Natural log probability of `ids`, each after the subword in `before`."""
-        found = self.closed[before] * self.start[ids] + self.any[ids]
+        found = self._uncounted(before, ids)
         at = np.flatnonzero(self.follows[ids])
         if len(at):
-            pair = before[at].astype(np.int64) * self.size + ids[at]
-            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            found[at] += np.where(self.pairs[place] == pair, self.times[place], 0)
+            _, place, known = self._look_up(before[at], ids[at])
+            found[at] += np.where(known, self.times[place], 0)
         return np.log(found / self.total[before])
 
+    def rare_pairs(self, before: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places whose pair may be one left out, the pair (before * size + after) and its weight without a count."""
+        at = np.flatnonzero(self.rare[ids] & (before != self.size - 1))
+        pair, _, known = self._look_up(before[at], ids[at])
+        at, pair = at[~known], pair[~known]
+        return at, pair, self._uncounted(before[at], ids[at])
+
+    def _uncounted(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return self.closed[before] * self.start[ids] + self.any[ids]
+
+    def _look_up(self, before: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pair = before.astype(np.int64) * self.size + ids
+        if not len(self.pairs):
+            return pair, np.zeros(len(pair), np.int64), np.zeros(len(pair), bool)
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return pair, place, self.pairs[place] == pair
+
 
 class Attention:
     """One causal self-attention layer with a residual path; weights in one flat vector."""
@@ -183,11 +210,17 @@ def windows(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary):
     return before, vocabulary.classes[ids[at]], inside & fresh, text
 
 
+def subwords_before(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The subword before each place of the consecutive texts; the end of a text stands before the next one."""
+    last = np.append(vocabulary.size - 1, ids[:-1])[:len(ids)]
+    last[cuts[:-1][np.diff(cuts) > 0]] = vocabulary.size - 1
+    return last
+
+
 def score_texts(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary, model: Attention) -> np.ndarray:
     """Natural log probability of each of the consecutive texts that `cuts` marks in `ids`."""
     before, wanted, scored, text = windows(ids, cuts, vocabulary)
-    last = np.append(vocabulary.size - 1, ids[:-1])[:len(ids)]
-    last[cuts[:-1][np.diff(cuts) > 0]] = vocabulary.size - 1
+    last = subwords_before(ids, cuts, vocabulary)
     total = np.add.reduceat(np.append(vocabulary.log_after(last, ids), 0), cuts[:-1]) * (np.diff(cuts) > 0)
     for at in range(0, len(before), BATCH):
         part = slice(at, at + BATCH)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from millrace.llm.attention import RATE, Attention, Vocabulary, score_texts, train
+from millrace.llm.attention import CLASSES, RATE, Attention, Vocabulary, score_texts, subwords_before, train
 from millrace.llm.text import column_slices, split_words, text_bytes
 
 TEXTS_PER_WORKER = 1024
@@ -27,7 +27,7 @@ PASSES = 2
 COMMON_WORDS = 1_000_000
 """Most words whose counts every executor holds (16 MB); the counts of the others are joined."""
 COMMON_PAIRS = 1_000_000
-"""Most pairs of neighbouring subwords whose counts every executor holds; rarer ones count as unseen."""
+"""Most pairs of neighbouring subwords whose counts every executor holds; the counts of the others are joined."""
 MEMO_WORDS = 300_000
 
 
@@ -104,11 +104,23 @@ def _least_count(counted: DataFrame, most: int) -> int:
     return 1
 
 
-def _vocabulary(words: DataFrame, model, size: int, ends: int) -> Vocabulary:
+def _vocabulary(words: DataFrame, model, size: int, ends: int) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary with the counts of common pairs, and the rarer pairs as a table."""
     pairs = _piece_pairs(words, model, size).checkpoint()
     border = (F.col("before") == size - 1) | (F.col("after") == size - 1)
-    known = pairs.where(border | (F.col("count") >= _least_count(pairs, COMMON_PAIRS))).orderBy("before", "after").toArrow()
-    return Vocabulary(size, *(known[c].to_numpy() for c in ("before", "after", "count")), ends)
+    common = border | (F.col("count") >= _least_count(pairs, COMMON_PAIRS))
+    known, rare = pairs.where(common).orderBy("before", "after").toArrow(), pairs.where(~common)
+
+    def shares(classes: np.ndarray) -> np.ndarray:
+        of = words.sparkSession.createDataFrame(pa.table({"after": np.arange(size), "class": classes.astype(np.int64)}))
+        found = (rare.join(F.broadcast(of), "after").groupBy((F.col("before") * CLASSES + F.col("class")).alias("at"))
+                 .agg(F.sum("count").alias("count")).toArrow())
+        return np.bincount(found["at"].to_numpy(), found["count"].to_numpy(), size * CLASSES).reshape(size, CLASSES)
+
+    ended = rare.groupBy("after").agg(F.sum("count").alias("count")).toArrow()
+    ended = np.bincount(ended["after"].to_numpy(), ended["count"].to_numpy(), size)
+    return Vocabulary(size, *(known[c].to_numpy() for c in ("before", "after", "count")), ends, ended,
+                      shares if ended.any() else None), rare
 
 
 def _averaged(parts: DataFrame) -> np.ndarray:
@@ -170,7 +182,8 @@ def score_language(texts: DataFrame, model_file: str, learn_from: Column, key: s
     ends = texts.where("train").count()
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    vocabulary = spark.sparkContext.broadcast(_vocabulary(words, model, size, ends))
+    vocabulary, rare_pairs = _vocabulary(words, model, size, ends)
+    vocabulary = spark.sparkContext.broadcast(vocabulary)
     weights = _learn(texts.where("train").select("id", "text"), model, vocabulary, Attention.new().flat)
 
     least = _least_count(words, COMMON_WORDS)
@@ -193,22 +206,30 @@ def score_language(texts: DataFrame, model_file: str, learn_from: Column, key: s
                 rare = np.concatenate([[0], np.cumsum(np.bincount(words.row[~known], minlength=n))])
                 ids, cuts = library.texts(part)
                 found = score_texts(ids, cuts, vocabulary.value, attention) / math.log(10)
+                places, pairs, weights = vocabulary.value.rare_pairs(subwords_before(ids, cuts, vocabulary.value), ids)
+                pairs = pa.StructArray.from_arrays([pa.array(pairs, pa.int64()), pa.array(weights)], ["pair", "weight"])
                 yield pa.record_batch(
                     [batch.column(0).slice(at, n), pa.array(np.diff(words.first) + 1, pa.int64()),
                      pa.array(np.bincount(words.row[known], minlength=n), pa.int64()), pa.array(base), pa.array(found),
-                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(words.hash[~known].view(np.int64)))],
-                    ["id", "n_tokens", "known", "base", "score", "rare"])
+                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(words.hash[~known].view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(places, cuts), pa.int32()), pairs)],
+                    ["id", "n_tokens", "known", "base", "score", "rare", "pairs"])
 
     kind = texts.schema["id"].dataType.simpleString()
     scored = (texts.select("id", "text")
-              .mapInArrow(score, f"id {kind}, n_tokens long, known long, base double, score double, rare array<long>")
+              .mapInArrow(score, f"id {kind}, n_tokens long, known long, base double, score double, rare array<long>, "
+                          "pairs array<struct<pair: long, weight: double>>")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     rare = (scored.select("row", F.explode("rare").alias("hash"))
             .join(words.where(F.col("count") < least).select("hash", "count"), "hash")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("extra")))
+    pairs = (scored.select("row", F.inline("pairs"))
+             .join(rare_pairs.select((F.col("before") * size + F.col("after")).alias("pair"), "count"), "pair")
+             .groupBy("row").agg(F.sum(F.log10(1 + F.col("count") / F.col("weight"))).alias("paired")))
     end = math.log10(ends + 1)
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(pairs, "row", "left").select(
         F.col("id").alias(key), "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("extra", F.lit(0.0)) + end - F.col("n_tokens") * unseen).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("extra", F.lit(0.0)) + end - F.col("n_tokens") * unseen).alias("base_score"),
+        (F.col("score") + F.coalesce("paired", F.lit(0.0))).alias("score"))

@@ -219,6 +219,15 @@ def test_attention_learns_from_every_training_text(corpus, monkeypatch):
     assert set(learned) == {i for i in texts if i % 3}
 
 
+def test_scores_do_not_depend_on_which_pairs_are_common(corpus, monkeypatch):
+    found = []
+    for most in (1_000_000, 40, 0):
+        monkeypatch.setattr(language_model, "COMMON_PAIRS", most)
+        rows = language_model.score_language(corpus[1], tokenizer("piece_bpe_32k.model"), F.col("doc_id") % 3 > 0).collect()
+        found.append({r.doc_id: r.score for r in rows})
+    assert found[1] == pytest.approx(found[0], rel=1e-4) and found[2] == pytest.approx(found[0], rel=1e-4)
+
+
 def test_word_frequency_scores(corpus, monkeypatch):
     texts, df = corpus
     monkeypatch.setattr(language_model, "COMMON_WORDS", 50)
