@@ -14,7 +14,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-WINDOW, STEP = 32, 28
+WINDOW = 32
+STEP = WINDOW // 2
 WIDTH = 16
 CLASSES = 64
 INPUTS = 1024

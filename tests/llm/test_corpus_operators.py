@@ -201,6 +201,8 @@ def test_attention_gradient_and_windows():
     ids, cuts = rng.integers(0, 2000, 120), np.array([0, 50, 50, 120])
     before, wanted, scored, text = attention.windows(ids, cuts, vocabulary)
     assert np.bincount(text, scored.sum(1), 3).tolist() == [50, 0, 70]
+    later = np.append(False, text[1:] == text[:-1])
+    assert later.any() and not scored[later, :attention.WINDOW // 2].any()
     inputs, shares = vocabulary.inputs[before], vocabulary.shares[before.ravel()].astype(np.float64)
     loss = lambda w: -(attention.Attention(w).log_gains(inputs, wanted, shares) * scored).sum() / scored.sum()
     slope = model.gradient(inputs, wanted, shares, scored)
