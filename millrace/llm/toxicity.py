@@ -2,7 +2,7 @@
 
 The lexicon is learned from labelled texts: words, and beginnings of words, that toxic
 texts use and others do not. A Levenshtein automaton runs along the lexicon's trie, so a
-word is compared with all terms at once. Every hit is then judged by the words around
+word is compared with all terms at once, also where digits or signs stand for letters. Every hit is then judged by the words around
 it: further hits and direct address speak for abuse, quotation marks and words of
 reporting for a quotation. A logistic model turns these measures into a probability.
 """
@@ -40,6 +40,8 @@ QUOTES = "\"“”„«»"
 
 _WORD = re.compile(r"[^\W\d_]+")
 _WORD_OR_QUOTE = re.compile(rf"[^\W\d_]+|[{QUOTES}]")
+_WITH_SIGNS = re.compile(r"(?<![^\W_])[^\W\d_]*+[0-9@$!|][^\W_@$!|]*(?:[@$!|]+[^\W_@$!|]+)*")
+_LOOK_ALIKES = str.maketrans("013457@$!|", "oieastasil")
 _FEATURES = ("exact", "misspelt", "window", "quoted")
 _PRIOR = np.array([-4.0, 4.0, 0.5, 1.0, -1.0])
 """Intercept and weights that the model starts from and is drawn to where labels are few."""
@@ -48,15 +50,19 @@ _PRIOR = np.array([-4.0, 4.0, 0.5, 1.0, -1.0])
 class TermAutomaton(dict):
     """Says of a word whether it is a term (2), a misspelt term (1) or neither (0).
 
-    Misspelt means one letter after the first added, left out or changed, for those `firm`
-    terms that have five letters or more. The automaton's states are sets of (trie node, errors left); states and moves
-    are made when a word first needs them, and answers are remembered.
+    Misspelt means one letter changed, two neighbours swapped, or one letter after the first
+    added or left out, for those `firm` terms that have five letters or more; in terms of four
+    letters only swaps count. Words in `usual` are never misspelt terms. The automaton's states
+    are sets of (trie node, errors left), or of a node and the letter that completes a swap;
+    states and moves are made when a word first needs them, and answers are remembered.
     """
 
-    def __init__(self, firm: Iterable[str], terms: Iterable[str] = (), stems: Iterable[str] = ()):
+    def __init__(self, firm: Iterable[str], terms: Iterable[str] = (), stems: Iterable[str] = (),
+                 usual: Iterable[str] = ()):
         super().__init__()
         firm = frozenset(firm)
-        self.terms, self.stems = firm.union(terms), frozenset(stems)
+        self.terms, self.stems, self.usual = firm.union(terms), frozenset(stems), frozenset(usual)
+        self.swapped = {t[:i] + t[i + 1] + t[i] + t[i + 2:] for t in firm if len(t) == 4 for i in range(3)}
         self.children: list[dict[str, int]] = [{}]
         self.final = [False]
         for term in sorted(t for t in firm if len(t) >= 5):
@@ -72,32 +78,44 @@ class TermAutomaton(dict):
         self.sets: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
         self.accepts: list[bool] = []
-        self.start = self._state({(0, 0)})
+        self.start = self._state({(0, 1)})
 
-    def _state(self, places: set[tuple[int, int]]) -> int:
-        places |= {(child, 0) for node, left in list(places) if left for child in self.children[node].values()}
+    def _state(self, places: set[tuple[int, int | str]]) -> int:
+        places |= {(child, 0) for node, left in list(places) if node and left == 1 for child in self.children[node].values()}
         key = frozenset(places)
         if key not in self.states:
             self.states[key] = len(self.sets)
             self.sets.append(key)
             self.moves.append({})
-            self.accepts.append(any(self.final[node] for node, _ in key))
+            self.accepts.append(any(self.final[node] for node, left in key if left in (0, 1)))
         return self.states[key]
 
     def _move(self, state: int, letter: str) -> int:
         places = set()
         for node, left in self.sets[state]:
+            if isinstance(left, str):
+                if letter == left:
+                    places.add((node, 0))
+                continue
             if letter in self.children[node]:
-                places.add((self.children[node][letter], left if node else 1))
+                places.add((self.children[node][letter], left))
             if left:
-                places.add((node, 0))
-                places |= {(child, 0) for child in self.children[node].values()}
+                if node:
+                    places.add((node, 0))
+                for skipped, child in self.children[node].items():
+                    places.add((child, 0))
+                    if letter in self.children[child]:
+                        places.add((self.children[child][letter], skipped))
         self.moves[state][letter] = found = self._state(places) if places else -1
         return found
 
     def __missing__(self, word: str) -> int:
         if word in self.terms or any(word[:n] in self.stems for n in STEMS):
             found = 2
+        elif word in self.usual:
+            found = 0
+        elif word in self.swapped:
+            found = 1
         else:
             state = self.start
             for letter in word:
@@ -112,9 +130,19 @@ class TermAutomaton(dict):
         return found
 
 
+def _plain(text: str, automaton: TermAutomaton) -> str:
+    """The text with terms in letters where digits or signs stood for some of them."""
+    def letters(match: re.Match) -> str:
+        parts = _WORD.findall(match[0])
+        word = match[0].rstrip("!|").translate(_LOOK_ALIKES)
+        return word if parts and automaton[word] and not any(map(automaton.__getitem__, parts)) else match[0]
+
+    return _WITH_SIGNS.sub(letters, text)
+
+
 def measures(text: str, automaton: TermAutomaton) -> tuple[float, float, float, float]:
     """Exact hits, misspelt hits, the worst window's abuse and the share of quoted hits."""
-    text = text.lower()
+    text = _plain(text.lower(), automaton)
     kinds = Counter(map(automaton.__getitem__, _WORD.findall(text)))
     if not kinds[1] and not kinds[2]:
         return 0.0, 0.0, 0.0, 0.0
@@ -166,23 +194,40 @@ def _usage(sample: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def learn_terms(sample: DataFrame) -> tuple[list[str], list[str], list[str]]:
-    """What only toxic texts of the sample use, and often enough: firm words, other words, beginnings."""
+def _usual_words(usage: DataFrame, sizes: dict[int, int], lexicon: tuple[list[str], list[str], list[str]]) -> list[str]:
+    """Words that look like misspelt terms but are no rarer in other texts than in toxic ones."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = TermAutomaton(*lexicon)
+        for batch in batches:
+            yield batch.filter(pa.array([automaton[w] == 1 for w in batch.column(0).to_pylist()], pa.bool_()))
+
+    common = F.col("other") * sizes[1] >= F.col("toxic") * sizes[0]
+    found = usage.where(common & ~F.col("term").endswith("*")).select("term").mapInArrow(near, "term string")
+    return sorted(r.term for r in found.collect())
+
+
+def learn_terms(sample: DataFrame) -> tuple[list[str], list[str], list[str], list[str]]:
+    """What only toxic texts of the sample use, and often enough: firm words, other words, beginnings.
+
+    Last come the usual words that must not be taken for misspelt terms.
+    """
     sizes = dict(sample.groupBy("toxic").count().collect())
     if not sizes.get(1) or not sizes.get(0):
-        return [*INSULTS], [], []
+        return [*INSULTS], [], [], []
     surprise = F.col("toxic") * math.log((sizes[0] + sizes[1]) / sizes[1])
+    usage = _usage(sample).checkpoint()
     found = {r[0]: r[1] for r in (
-        _usage(sample).where((surprise >= LEAST_EVIDENCE) & (F.col("other") * 50 <= F.col("toxic")))
+        usage.where((surprise >= LEAST_EVIDENCE) & (F.col("other") * 50 <= F.col("toxic")))
         .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).select("term", surprise).collect())}
     stems = {t[:-1] for t in found if t.endswith("*")}
     stems = {s for s in stems if not any(s[:n] in stems for n in STEMS if n < len(s))}
     words = {t: v for t, v in found.items() if not t.endswith("*")}
     firm = {*INSULTS, *(t for t, v in words.items() if v >= FIRM_EVIDENCE)}
-    return sorted(firm), sorted(t for t in words if t not in firm and not any(t[:n] in stems for n in STEMS)), sorted(stems)
+    lexicon = sorted(firm), sorted(t for t in words if t not in firm and not any(t[:n] in stems for n in STEMS)), sorted(stems)
+    return *lexicon, _usual_words(usage, sizes, lexicon)
 
 
-def _measured(texts: DataFrame, lexicon: tuple[list[str], list[str], list[str]]) -> DataFrame:
+def _measured(texts: DataFrame, lexicon: tuple[list[str], ...]) -> DataFrame:
     """The measures of every text, beside its other columns (text second)."""
     names = [c for c in texts.columns if c != "text"]
 

@@ -132,6 +132,15 @@ def test_misspelt_terms_and_context():
     assert abuse[2] > quote[2] and (abuse[3], quote[3]) == (0, 1) and toxicity.measures("", automaton) == (0, 0, 0, 0)
 
 
+def test_disguised_terms():
+    automaton = toxicity.TermAutomaton(["moron", "idiot", "scum", "trash", "stupid"], usual=["crash"])
+    # Spellings made up for the test.
+    for text in ("m0ron", "id1ot", "1d10t!", "$tupid", "5cum", "tr@sh", "idoit", "diiot", "noron", "sucm", "you!idiot", "idiot2"):
+        assert toxicity.measures(f"what a {text}, really", automaton)[2] > 0, text
+    for text in ("crash", "cr4sh", "2024", "mp3", "a1", "melon", "so!", "$100"):
+        assert toxicity.measures(f"what a {text}, really", automaton) == (0, 0, 0, 0), text
+
+
 def test_toxicity_learns_terms_from_labels(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(words(rng, 30) + ["grobnik"] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(200)]
