@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import near_duplicates as near
-from millrace.llm import (decontamination, language_model, piece_codec, quality, sharding, token_count, token_files,
-                          toxicity, url_filter)
+from millrace.llm import (decontamination, exact_duplicates, filter_audit, language_model, piece_codec, quality,
+                          sharding, token_count, token_files, toxicity, url_filter)
 from millrace.session import new_work_dir
 
 SHARD_WEIGHTS = (1.0,) * 8
@@ -95,3 +95,14 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
                                            ~held_out("doc_id", 7))
     return scores.withColumn("held_out", held_out("doc_id", 7)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each text filter removes at each place in each order, by language."""
+    return filter_audit.filter_audit(spark.read.parquet(f"{root}/documents.parquet"),
+                                     spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of them to keep."""
+    return exact_duplicates.exact_duplicates(_documents(spark, root))
