@@ -64,9 +64,9 @@ def exact_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text")
     order = F.struct((-F.col("length")).alias("shorter"), F.col("id").isNull().alias("unnamed"), "id")
     groups = rows.groupBy(*recipe).agg(F.count("*").alias("group_size"), F.min(order).alias("first"))
     large = F.col("group_size") * LARGE_GROUPS > rows.count()
-    of_large = rows.join(F.broadcast(groups.where(large)), recipe)
-    others = rows.join(F.broadcast(groups.where(large)), recipe, "left_anti").join(groups.where(~large), recipe)
-    return of_large.unionByName(others).select(
+    placed = rows.join(F.broadcast(groups.where(large)), recipe, "left")
+    others = placed.where("group_size IS NULL").drop("group_size", "first").join(groups.where(~large), recipe)
+    return placed.where("group_size IS NOT NULL").unionByName(others).select(
         F.col("id").alias(key), F.col("first.id").alias("keep_id"), "group_size",
         (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("length") == -F.col("first.shorter"))).alias("kept"),
         "text_sha256")

@@ -14,7 +14,7 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MEASURES = ("n", "good", "toxic")
@@ -124,9 +124,9 @@ def filter_audit(texts: DataFrame, labels: DataFrame, filters: Mapping[str, Colu
               .groupBy(*alike, "id").agg(F.count("*").alias("n")))
     first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "n")
     groups = judged.groupBy(*alike).agg(F.sum("n").alias("n"), F.min(first).alias("first"))
-    originals = groups.groupBy("digest").agg(F.min(F.struct("first.unnamed", "first.id")).alias("original"))
-    groups = groups.join(originals, "digest").withColumn(
-        "fresh", F.when(F.struct("first.unnamed", "first.id").eqNullSafe(F.col("original")), F.col("first.n")).otherwise(0))
+    original = F.struct("first.unnamed", "first.id")
+    groups = groups.withColumn("original", F.min(original).over(Window.partitionBy("digest"))).withColumn(
+        "fresh", F.when(original.eqNullSafe(F.col("original")), F.col("first.n")).otherwise(0))
     split = F.array(F.struct("mask", F.col("fresh").alias("n")),
                     F.struct((F.col("mask") + (1 << len(filters))).alias("mask"), (F.col("n") - F.col("fresh")).alias("n")))
     cells = (groups.select("part", "good", "toxic", F.inline(split)).groupBy("part", "mask")
