@@ -51,7 +51,7 @@ BPM_SCHEMA = T.StructType([
 # Payload schema and the fields a message must carry, per known topic.
 TOPICS: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "user_info": (USER_INFO_SCHEMA, ("user_id", "update_type", "timestamp")),
-    "workout": (WORKOUT_SCHEMA, ("user_id", "workout_id", "session_id", "action", "timestamp")),
+    "workout": (WORKOUT_SCHEMA, ("user_id", "timestamp")),
     "bpm": (BPM_SCHEMA, ("device_id", "time")),
 }
 
@@ -244,10 +244,9 @@ def session_heart_rates(session_rows: DataFrame) -> DataFrame:
         F.max("heartrate").alias("max_bpm"), F.count("heartrate").alias("num_recordings"))
 
 
-def session_stats(session_rows: DataFrame, bins: DataFrame) -> DataFrame:
-    """Heart-rate statistics per session, with the user's demographics."""
-    stats = session_heart_rates(session_rows).withColumn("user_id", F.col("user_id").cast("long"))
-    joined = stats.join(bins, "user_id", "inner")
+def with_demographics(stats: DataFrame, bins: DataFrame) -> DataFrame:
+    """Heart-rate statistics of the sessions whose user has demographics, with these."""
+    joined = stats.withColumn("user_id", F.col("user_id").cast("long")).join(bins, "user_id", "inner")
     return joined.select("workout_id", "session_id", "user_id", "age", "gender", "city", "state",
                          "min_bpm", "avg_bpm", "max_bpm", "num_recordings")
 

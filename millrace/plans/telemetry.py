@@ -77,7 +77,7 @@ def gym_busy_hours(spark: SparkSession, root: str) -> DataFrame:
 def workout_bpm_summary(spark: SparkSession, root: str,
                         as_of: str = tel.DEFAULT_AS_OF) -> DataFrame:
     """Heart-rate statistics per completed session with the user's demographics."""
-    return tel.session_stats(workout_bpm(spark, root), user_bins(spark, root, as_of))
+    return tel.with_demographics(workout_bpm_stats(spark, root), user_bins(spark, root, as_of))
 
 
 def gym_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -103,10 +103,3 @@ def quarantine_envelopes(spark: SparkSession, root: str) -> DataFrame:
 def diff_gym_summary(spark: SparkSession, root: str, expected: DataFrame) -> DataFrame:
     """Rows whose count differs between the visit summary and ``expected``."""
     return diff_tables(gym_summary(spark, root), expected)
-
-
-def late_heart_rate(spark: SparkSession, root: str, delay_seconds: int = 30,
-                    trigger_seconds: int = 5) -> DataFrame:
-    """Heart-rate messages a stream with this watermark delay would drop as late."""
-    from millrace.streaming.lateness import late_heart_rate as late
-    return late(_envelopes(spark, root, "bpm"), delay_seconds, trigger_seconds)

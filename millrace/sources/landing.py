@@ -52,16 +52,3 @@ def load_dimension(spark: SparkSession, path: str, target: str, schema: T.Struct
     rows = scan_files(spark, path, fmt, schema).select(*schema.fieldNames())
     rows.write.mode("overwrite").parquet(target)
     return spark.read.schema(schema).parquet(target)
-
-
-def append_stream(df: DataFrame, path: str, checkpoint: str,
-                  partition_by: list[str] | None = None, trigger: dict | None = None,
-                  name: str | None = None):
-    """Checkpointed append of a stream to a Parquet table (exactly-once file sink)."""
-    w = (df.writeStream.format("parquet").outputMode("append").option("path", path)
-         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if name:
-        w = w.queryName(name)
-    return w.start()

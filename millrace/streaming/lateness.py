@@ -1,49 +1,31 @@
-"""Messages a watermarked stream would drop as too late.
-
-A stream's watermark for micro-batch ``b`` is the largest event time seen in
-earlier micro-batches minus the allowed delay; a message whose event time is
-below it is dropped.  Here micro-batches are emulated by delivery time cut
-into trigger-interval slices, and the running maximum over slices is computed
-in two levels (within blocks of slices, then across block maxima), so the
-work is spread by block and never gathered into one task.
-"""
+"""Which messages a stream with an event-time watermark drops as too late."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import epoch_millis_to_ts, parse_iso_utc
 from millrace.operators.telemetry import decode_topic
-
-BLOCK_SECONDS = 3600
+from millrace.streaming.operators import dedup_stream, drop_late
 
 
-def late_heart_rate(envelopes: DataFrame, delay_seconds: int = 30, trigger_seconds: int = 5) -> DataFrame:
-    """Heart-rate messages older than the watermark at their delivery, with that watermark.
+def late_heart_rate(messages: DataFrame, landed: DataFrame, folder: str, delay: str = "30 seconds") -> DataFrame:
+    """Heart-rate messages that deduplication with a watermark of ``delay`` would lose.
 
-    Messages are partitioned by hour-long delivery blocks: a range window gives
-    the largest event time of earlier slices in the same block, and a small
-    per-block table (one row per delivery hour, however much data) carries the
-    largest event time of all earlier blocks.  Both come from one shuffle of
-    the decoded messages.
+    ``messages`` is the message log as a stream, ``landed`` the same log as a table. The stream
+    runs until it has read all that has landed, and what passed its watermark is written to
+    ``folder``; the messages missing from there are returned. Which ones are late depends on how
+    the log is cut into micro-batches, since the watermark moves on between them.
     """
-    slices_per_block = max(1, BLOCK_SECONDS // trigger_seconds)
-    msgs = (decode_topic(envelopes, "bpm")
-            .withColumn("event_time", parse_iso_utc("time"))
-            .where(F.col("event_time").isNotNull())
-            .withColumn("slice", F.floor(F.col("delivered_ms") / F.lit(trigger_seconds * 1000)))
-            .withColumn("block", F.floor(F.col("slice") / F.lit(slices_per_block))))
-    earlier = Window.partitionBy("block").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
-    m = (msgs.withColumn("before_in_block", F.max("event_time").over(earlier))
-         .withColumn("block_max", F.max("event_time").over(Window.partitionBy("block"))))
-    blocks = m.groupBy("block").agg(F.max("block_max").alias("block_max"))
-    across = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("block", F.max("block_max").over(across).alias("before_block"))
-    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    marked = m.join(blocks, "block").withColumn(
-        "watermark", F.greatest("before_in_block", "before_block") - delay)
-    late = marked.where(F.col("event_time") < F.col("watermark"))
-    return late.select("partition", "offset", "device_id", "event_time",
-                       epoch_millis_to_ts("delivered_ms").alias("delivered"), "watermark",
-                       "heartrate").dropDuplicates(["partition", "offset"])
+    def decoded(log: DataFrame) -> DataFrame:
+        return (decode_topic(log, "bpm").withColumn("event_time", parse_iso_utc("time"))
+                .where("event_time IS NOT NULL").drop("time"))
+
+    identity = ["partition", "offset"]
+    passed = dedup_stream(drop_late(decoded(messages), "event_time", delay), identity, "event_time").select(*identity)
+    (passed.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+     .trigger(availableNow=True).start(f"{folder}/passed").awaitTermination())
+    kept = landed.sparkSession.read.schema(passed.schema).parquet(f"{folder}/passed")
+    return decoded(landed).dropDuplicates(identity).join(kept, identity, "left_anti").select(
+        *identity, "device_id", "event_time", epoch_millis_to_ts("delivered_ms").alias("delivered"), "heartrate")

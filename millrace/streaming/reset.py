@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from millrace.streaming.catalog import drop_database
-from millrace.streaming.pipeline import REPORTED, TelemetryPipeline
+from millrace.streaming.pipeline import TelemetryPipeline
 
 
-def reset_database(spark: SparkSession, pipeline: TelemetryPipeline, database: str) -> TelemetryPipeline:
-    """Stop the pipeline, drop its database and views, and return a pipeline on a fresh,
-    empty workspace.
+def reset_database(spark: SparkSession, pipeline: TelemetryPipeline, landing: str) -> TelemetryPipeline:
+    """Stop the pipeline, drop its database, and return a pipeline on an empty workspace
+    that reads the new landing folder ``landing``.
 
     Tables and checkpoints live in generation folders: the fresh pipeline gets a
-    new generation next to the old one, so a restart begins with empty tables
-    and no checkpoint.  Old generations and landed files are left in place for
-    the operator to archive or delete; this job never deletes data.
+    new generation next to the old one, so it begins with empty tables and no
+    checkpoint.  Old generations and landed files are left in place for the
+    operator to archive or delete; this job never deletes data.
     """
     pipeline.stop()
-    for n in (*REPORTED, "gym_summary"):
-        spark.catalog.dropTempView(f"{database}_{n}")
-    drop_database(spark, database)
-    base = pipeline.workspace.rstrip("/")
-    parent = base.rsplit("/", 1)[0]
-    fresh = TelemetryPipeline(spark, pipeline.landing, f"{parent}/generation-{uuid.uuid4().hex[:12]}",
-                              pipeline.files_per_trigger, pipeline.lateness, pipeline.as_of)
+    if pipeline.database:
+        drop_database(spark, pipeline.database)
+    parent = pipeline.workspace.rstrip("/").rsplit("/", 1)[0]
+    fresh = replace(pipeline, landing=landing, workspace=f"{parent}/generation-{uuid.uuid4().hex[:12]}",
+                    queries=[], database=None)
     fresh.create_tables()
     return fresh
