@@ -72,8 +72,7 @@ FROM (SELECT *, epoch_ms(CAST(round(ts * 1000) AS BIGINT)) AS time,
              row_number() OVER (PARTITION BY user_id, epoch_ms(CAST(round(ts * 1000) AS BIGINT))
                                 ORDER BY p, o) AS rn
       FROM ({_WORKOUT_MESSAGES}) m
-      WHERE user_id IS NOT NULL AND workout_id IS NOT NULL AND session_id IS NOT NULL
-        AND action IS NOT NULL AND ts IS NOT NULL) r
+      WHERE user_id IS NOT NULL AND ts IS NOT NULL) r
 WHERE rn = 1
 """
 
@@ -178,9 +177,6 @@ checked AS (
            AND json_extract_string(value, '$.update_type') IS NOT NULL
            AND TRY_CAST(json_extract_string(value, '$.timestamp') AS DOUBLE) IS NOT NULL
       WHEN 'workout' THEN TRY_CAST(json_extract_string(value, '$.user_id') AS INTEGER) IS NOT NULL
-           AND TRY_CAST(json_extract_string(value, '$.workout_id') AS INTEGER) IS NOT NULL
-           AND TRY_CAST(json_extract_string(value, '$.session_id') AS INTEGER) IS NOT NULL
-           AND json_extract_string(value, '$.action') IS NOT NULL
            AND TRY_CAST(json_extract_string(value, '$.timestamp') AS DOUBLE) IS NOT NULL
       ELSE TRY_CAST(json_extract_string(value, '$.device_id') AS BIGINT) IS NOT NULL
            AND json_extract_string(value, '$.time') IS NOT NULL

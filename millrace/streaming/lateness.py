@@ -22,10 +22,19 @@ def late_heart_rate(messages: DataFrame, landed: DataFrame, folder: str, delay:
         return (decode_topic(log, "bpm").withColumn("event_time", parse_iso_utc("time"))
                 .where("event_time IS NOT NULL").drop("time"))
 
+    # With one stateful step only, rows can be held against the newest watermark; by default
+    # Spark takes that of the micro-batch before, to suit plans with several such steps.
+    conf, several = landed.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
     identity = ["partition", "offset"]
     passed = dedup_stream(drop_late(decoded(messages), "event_time", delay), identity, "event_time").select(*identity)
-    (passed.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-     .trigger(availableNow=True).start(f"{folder}/passed").awaitTermination())
+    before = conf.get(several)
+    conf.set(several, "false")
+    try:
+        stream = (passed.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+                  .trigger(availableNow=True).start(f"{folder}/passed"))
+    finally:
+        conf.set(several, before)
+    stream.awaitTermination()
     kept = landed.sparkSession.read.schema(passed.schema).parquet(f"{folder}/passed")
     return decoded(landed).dropDuplicates(identity).join(kept, identity, "left_anti").select(
         *identity, "device_id", "event_time", epoch_millis_to_ts("delivered_ms").alias("delivered"), "heartrate")
