@@ -9,6 +9,8 @@ come from one exploded aggregation rather than one pass per period.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -283,6 +285,20 @@ def flow_report(stats: DataFrame, impact: DataFrame, annual: DataFrame, seasonal
 ROLES = ("pit", "plant", "port", "rom_pad", "yard")
 
 
+def feasible_flows(day: Column | Mapping[str, Column]) -> list[Column]:
+    """The most that three stages in a row can process in a day, and what their stockpiles end with.
+
+    ``day`` has the capacities ``cap1`` to ``cap3``, the yields ``r1`` and ``r2``, and opening
+    stocks ``s1`` and ``s2`` with limits ``lim1`` and ``lim2``. Returns p1, p2, p3, close1 and
+    close2. A division by a zero yield drops that bound.
+    """
+    p2 = F.least(day["cap2"], day["s1"] + day["r1"] * day["cap1"],
+                 F.try_divide(day["lim2"] - day["s2"] + day["cap3"], day["r2"]))
+    p1 = F.least(day["cap1"], F.try_divide(day["lim1"] - day["s1"] + p2, day["r1"]))
+    p3 = F.least(day["cap3"], day["s2"] + day["r2"] * p2)
+    return [p1, p2, p3, day["s1"] + day["r1"] * p1 - p2, day["s2"] + day["r2"] * p2 - p3]
+
+
 def feasible_throughput(daily: DataFrame, nodes: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Most each of the three main stages could process per use case and day.
 
@@ -321,20 +337,15 @@ def feasible_throughput(daily: DataFrame, nodes: DataFrame, tolerance: float = 1
         (c("s1") >= 0) & (c("s1") <= c("lim1")) & (c("s2") >= 0) & (c("s2") <= c("lim2"))
         & (c("r1") > 0) & (c("r1") <= 1) & (c("r2") > 0) & (c("r2") <= 1)
         & c("cap1").isNotNull() & c("cap2").isNotNull() & c("cap3").isNotNull(), F.lit(False))
-    p2 = F.least(c("cap2"), c("s1") + c("r1") * c("cap1"),
-                 F.try_divide(c("lim2") - c("s2") + c("cap3"), c("r2")))
-    x = x.withColumn("in_domain", in_domain).withColumn("p2", F.when(c("in_domain"), p2))
-    p1 = F.least(c("cap1"), F.try_divide(c("lim1") - c("s1") + c("p2"), c("r1")))
-    x = x.withColumn("p1", F.when(c("in_domain"), p1))
-    x = x.withColumn("p3", F.when(c("in_domain"), F.least(c("cap3"), c("s2") + c("r2") * c("p2"))))
+    names = ("cap1", "cap2", "cap3", "r1", "r2", "s1", "s2", "lim1", "lim2")
+    flows = zip(("p1", "p2", "p3", "close1", "close2"), feasible_flows({n: c(n) for n in names}))
+    x = x.withColumn("in_domain", in_domain).select("*", *[F.when(c("in_domain"), f).alias(n) for n, f in flows])
 
     def short(p: str, cap: str) -> Column:
         return ~(F.abs(c(p) - c(cap)) <= F.lit(tolerance) * F.abs(c(cap)))
 
     return x.select(
-        "use_case_id", "index", "p1", "p2", "p3",
-        (c("s1") + c("r1") * c("p1") - c("p2")).alias("close1"),
-        (c("s2") + c("r2") * c("p2") - c("p3")).alias("close2"),
+        "use_case_id", "index", "p1", "p2", "p3", "close1", "close2",
         short("p1", "cap1").alias("p1_short"), short("p2", "cap2").alias("p2_short"),
         short("p3", "cap3").alias("p3_short"), "in_domain")
 

@@ -200,13 +200,24 @@ def path_positions(paths: DataFrame) -> DataFrame:
                         F.posexplode("path_array").alias("position", "node_id"))
 
 
-def path_states(resolved: DataFrame, paths: DataFrame) -> DataFrame:
-    """Resolved states laid out along each path; nodes on no path keep one row without path."""
-    pos = bounded_broadcast(path_positions(paths))
-    j = resolved.join(pos, "node_id", "left").where(
-        F.col("path_id").isNull() | (use_case_of("path_id") == use_case_of("node_id")))
-    return j.select("timestamp", "path_id", "path_weight", F.col("position").cast("int"), "node_id",
-                    "is_blocked", "is_starved")
+def path_states(resolved: DataFrame, paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Resolved states laid out along each path; nodes on no path keep one row without path.
+
+    ``nodes`` are the graph's nodes (``use_case_id``, ``node_id``), which all have a state at every
+    instant. A path may name others: their positions are filled at the instants of the path's use
+    case, as neither blocked nor starved. So that this takes no further shuffle of the states, each
+    place is sent by one node: its own, or for an unknown one the first node of the use case.
+    """
+    places = path_positions(paths).withColumn("use_case_id", use_case_of("path_id"))
+    known = nodes.select("use_case_id", "node_id", F.lit(True).alias("known"))
+    senders = nodes.groupBy("use_case_id").agg(F.min("node_id").alias("first_node"))
+    places = places.join(known, ["use_case_id", "node_id"], "full").join(senders, "use_case_id")
+    places = places.select("path_id", "path_weight", "position", "node_id", F.coalesce("known", F.lit(False)).alias("known"),
+                           F.when(F.col("known"), F.col("node_id")).otherwise(F.col("first_node")).alias("sender"))
+    states = resolved.withColumnRenamed("node_id", "sender").join(bounded_broadcast(places), "sender")
+    return states.select("timestamp", "path_id", "path_weight", F.col("position").cast("int"), "node_id",
+                         (F.col("known") & F.col("is_blocked")).alias("is_blocked"),
+                         (F.col("known") & F.col("is_starved")).alias("is_starved"))
 
 
 def _path_window() -> Window:
@@ -291,3 +302,19 @@ def daily_path_bottlenecks(found: DataFrame) -> DataFrame:
                .where("reason IS NOT NULL").groupBy(*place, "reason").agg(F.count("*").alias("times"))
                .groupBy(*place).agg(F.min_by("reason", F.struct(-F.col("times"), "reason")).alias("main_reason")))
     return counts.join(reasons, place, "left")
+
+
+def state_agreement(states: DataFrame, status: DataFrame) -> DataFrame:
+    """How often the rules' verdict on a node agrees with its recorded status, per kind of state.
+
+    Instants found on one side only, and null recorded flags, are not compared.
+    """
+    recorded = status.select("node_id", "timestamp", F.col("is_blocked").alias("was_blocked"),
+                             F.col("is_starved").alias("was_starved"))
+    kinds = F.array(*[F.struct(F.lit(kind).alias("rule_type"), F.col(verdict).alias("verdict"), F.col(record).alias("record"))
+                      for kind, verdict, record in (("BLOCKED", "is_blocked", "was_blocked"), ("STARVED", "is_starved", "was_starved"))])
+    pairs = states.join(recorded, ["node_id", "timestamp"]).select("node_id", F.inline(kinds)).where("record IS NOT NULL")
+    return pairs.groupBy("node_id", "rule_type").agg(
+        F.count("*").alias("compared"), F.count_if(F.expr("verdict AND record")).alias("both_true"),
+        F.count_if(F.expr("verdict AND NOT record")).alias("rules_only"), F.count_if(F.expr("NOT verdict AND record")).alias("record_only"),
+        F.count_if(F.expr("NOT verdict AND NOT record")).alias("both_false"))

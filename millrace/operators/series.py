@@ -204,9 +204,9 @@ def fit_downtime(series: DataFrame, period: int = PERIOD) -> DataFrame:
                         "n_rows")
 
 
-def forecast_downtime(model: DataFrame, series: DataFrame, horizon: int = 365,
-                      period: int = PERIOD) -> DataFrame:
-    """Recursive day-by-day stop probability, clipped to [0, 1] only after the recursion."""
+def stop_probabilities(model: DataFrame, series: DataFrame, horizon: int = 365,
+                       period: int = PERIOD) -> DataFrame:
+    """Stop probability of each coming day as an array, clipped to [0, 1] only after the recursion."""
     last = series.where(F.col("t") >= F.col("n") - 2).groupBy("node_id").agg(
         F.max(F.when(F.col("t") == F.col("n") - 1, F.col("y"))).alias("v1"),
         F.max(F.when(F.col("t") == F.col("n") - 2, F.col("y"))).alias("v2"))
@@ -222,9 +222,16 @@ def forecast_downtime(model: DataFrame, series: DataFrame, horizon: int = 365,
                         F.concat(acc["out"], F.array(f)).alias("out"))
 
     path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)["out"]
-    rows = m.select("node_id", F.posexplode(path).alias("i", "f"))
-    prob = F.when(F.col("f").isNotNull(), F.least(F.greatest(F.col("f"), F.lit(0.0)), F.lit(1.0)))
-    return rows.select("node_id", (F.col("i") + 1).cast("int").alias("step"), prob.alias("probability"))
+    return m.select("node_id", F.transform(path, lambda f: F.when(
+        f.isNotNull(), F.least(F.greatest(f, F.lit(0.0)), F.lit(1.0)))).alias("probabilities"))
+
+
+def forecast_downtime(model: DataFrame, series: DataFrame, horizon: int = 365,
+                      period: int = PERIOD) -> DataFrame:
+    """Day-by-day stop probability, one row per node and coming day."""
+    days = stop_probabilities(model, series, horizon, period)
+    return days.select("node_id", F.posexplode("probabilities").alias("i", "probability")).select(
+        "node_id", (F.col("i") + 1).cast("int").alias("step"), "probability")
 
 
 def node_profile(nodes: DataFrame, yields: DataFrame, seasonal: DataFrame, ratios: DataFrame,
@@ -255,14 +262,20 @@ def node_profile(nodes: DataFrame, yields: DataFrame, seasonal: DataFrame, ratio
                     stage("ratio_mean"), stage("ratio_std"), stock("live_size"), stock("sp_size"))
 
 
+def projected_tons(step: Column, period: int = PERIOD) -> Column:
+    """What a stage's profile row says of the coming day ``step`` (from 1): trend level, seasonal
+    pattern and mean residual, kept in [0, historical max]."""
+    pattern = F.element_at(F.col("seasonal_pattern"), F.pmod(step - 1, F.lit(period)) + 1)
+    level = F.col("smoothed_trend") + pattern + F.col("residual_mean")
+    return F.when(level.isNotNull(), F.least(F.greatest(level, F.lit(0.0)), F.col("hist_max_prod")))
+
+
 def baseline_projection(profile: DataFrame, horizon: int = 365, period: int = PERIOD) -> DataFrame:
-    """Trend level + repeating seasonal pattern + mean residual, kept in [0, historical max]."""
+    """Projected tons of every stage with a trend, one row per coming day."""
     stages = profile.where(F.col("is_stage") & F.col("smoothed_trend").isNotNull())
     steps = stages.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    pattern = F.element_at(F.col("seasonal_pattern"), F.pmod(F.col("step") - 1, F.lit(period)) + 1)
-    level = F.col("smoothed_trend") + pattern + F.col("residual_mean")
-    clipped = F.least(F.greatest(level, F.lit(0.0)), F.col("hist_max_prod"))
-    return steps.select("node_id", F.col("step").cast("int").alias("step"), clipped.alias("projected_tons"))
+    return steps.select("node_id", F.col("step").cast("int").alias("step"),
+                        projected_tons(F.col("step"), period).alias("projected_tons"))
 
 
 def profile_long(profile: DataFrame) -> DataFrame:

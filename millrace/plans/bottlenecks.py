@@ -101,12 +101,17 @@ def daily_bottleneck_counts(spark: SparkSession, root: str) -> DataFrame:
     return gr.daily_bottleneck_counts(gr.neighbour_frame(_status(spark, root), _links(spark, root)))
 
 
+def state_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often the rule table's verdict on each node agrees with its recorded status."""
+    return gr.state_agreement(node_states(spark, root), _status(spark, root))
+
+
 def _resolved(r: _Rules) -> DataFrame:
     return gr.resolve_inactive(r.states(), r.links)
 
 
 def _on_paths(spark: SparkSession, root: str, r: _Rules) -> DataFrame:
-    return gr.path_states(_resolved(r), read_table(spark, root, "graph_paths"))
+    return gr.path_states(_resolved(r), read_table(spark, root, "graph_paths"), ru.graph_nodes(r.links))
 
 
 def resolve_inactive(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import flow as fl
+from millrace.operators import planning as pl
 from millrace.operators import series as se
 from millrace.sources.tables import read_table, table_path
 
@@ -26,6 +27,10 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flow_history")
 
 
+def _nodes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "flow_nodes")
+
+
 def period_stats(spark: SparkSession, root: str) -> DataFrame:
     return fl.period_stats(_daily(spark, root))
 
@@ -131,11 +136,15 @@ def forecast_downtime(spark: SparkSession, root: str, horizon: int = 365) -> Dat
     return se.forecast_downtime(se.fit_downtime(series), series, horizon)
 
 
+def _profile(nodes: DataFrame, history: DataFrame, as_of: str = se.DEFAULT_AS_OF) -> DataFrame:
+    clean = se.clean_throughput(history)
+    features = se.with_trend(se.rolling_stats(se.positive_series(clean)))
+    return se.node_profile(nodes, se.yield_stats(clean), se.with_seasonal(features),
+                           se.trend_ratios(features, as_of), se.buffer_profile(history))
+
+
 def node_profile(spark: SparkSession, root: str, as_of: str = se.DEFAULT_AS_OF) -> DataFrame:
-    features = _features(spark, root)
-    return se.node_profile(read_table(spark, root, "flow_nodes"), yield_stats(spark, root),
-                           se.with_seasonal(features), se.trend_ratios(features, as_of),
-                           buffer_profile(spark, root))
+    return _profile(_nodes(spark, root), _history(spark, root), as_of)
 
 
 def baseline_projection(spark: SparkSession, root: str, horizon: int = 365) -> DataFrame:
@@ -147,3 +156,34 @@ def apply_overrides(spark: SparkSession, root: str) -> DataFrame:
     overrides = spark.read.parquet(table_path(root, "scenario_overrides"))
     scenarios = sorted(r[0] for r in overrides.select("scenario").where("scenario IS NOT NULL").distinct().collect())
     return se.apply_overrides(se.profile_long(node_profile(spark, root)), overrides, scenarios)
+
+
+def _stops(history: DataFrame) -> DataFrame:
+    series = se.downtime_series(se.clean_throughput(history))
+    return se.stop_probabilities(se.fit_downtime(series), series)
+
+
+def constrained_projection(spark: SparkSession, root: str) -> DataFrame:
+    """What every chain can process on each day of the coming year, and the stocks it ends with."""
+    return pl.constrained_projection(pl.planned_years(_nodes(spark, root), node_profile(spark, root),
+                                                      _stops(_history(spark, root))))
+
+
+def scenario_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How many tons more or less each stage would process in a year under every stored scenario."""
+    return pl.scenario_impact(_nodes(spark, root), node_profile(spark, root), _stops(_history(spark, root)),
+                              apply_overrides(spark, root))
+
+
+def capacity_risk(spark: SparkSession, root: str, runs: int = 1000, seed: int = 1) -> DataFrame:
+    """The range of tons each stage will likely process in the coming year."""
+    return pl.capacity_risk(_nodes(spark, root), node_profile(spark, root), _stops(_history(spark, root)), runs, seed)
+
+
+def projection_backtest(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """How well forecasts from the history before ``cutoff`` met what each stage took in from then on."""
+    history = _history(spark, root)
+    older = history.where(F.col("timestamp") < F.to_timestamp(F.lit(f"{cutoff} 00:00:00+00:00")))
+    series = se.downtime_series(se.clean_throughput(older))
+    return pl.backtest(se.baseline_projection(_profile(_nodes(spark, root), older)),
+                       se.forecast_downtime(se.fit_downtime(series), series), se.clean_throughput(history), cutoff)

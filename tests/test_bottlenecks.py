@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from millrace.operators.graph import classify_bottlenecks, daily_path_bottlenecks
+from millrace.operators import graph as gr
 from millrace.plans import bottlenecks as bp
 from millrace.plans import bottlenecks_sql as sql
 from tests.compare import assert_same
@@ -234,3 +235,26 @@ def test_stored_days_are_replaced_one_by_one_and_summed_up(spark, tmp_path):
     got = daily_path_bottlenecks(bp.read_bottlenecks(spark, folder, first.schema)).collect()
     assert sorted((r.date.day, r.instants, r.bottleneck_instants, r.main_reason) for r in got) == [
         (1, 2, 1, "x"), (2, 5, 4, "a")]
+
+
+def test_path_nodes_without_a_state_keep_their_place(spark):
+    # Made-up states: the path names a node ("u_gap") that the graph lacks.
+    states = spark.createDataFrame([(1, "u_a", True, False), (1, "u_c", False, True), (1, "u_off", True, False)],
+                                   "timestamp int, node_id string, is_blocked boolean, is_starved boolean")
+    nodes = states.selectExpr("'u' AS use_case_id", "node_id")
+    paths = spark.createDataFrame([("u_1", 1.0, ["u_a", "u_gap", "u_c"]), ("v_1", 1.0, ["v_a", "v_b"])],
+                                  "path_id string, path_weight double, path_array array<string>")
+    rows = gr.path_states(states, paths, nodes)
+    assert {(r.path_id, r.position, r.node_id, r.is_blocked, r.is_starved) for r in rows.collect()} == {
+        ("u_1", 0, "u_a", True, False), ("u_1", 1, "u_gap", False, False), ("u_1", 2, "u_c", False, True),
+        (None, None, "u_off", True, False)}
+    pressure = {r.node_id: (r.is_blocked, r.starving_downstream, r.blocking_upstream) for r in gr.path_pressure(rows).collect()}
+    assert pressure == {"u_a": (True, False, False), "u_gap": (False, True, True), "u_c": (False, False, False)}
+
+
+def test_agreement_counts_only_what_both_sides_know(spark):
+    schema = "node_id string, timestamp int, is_blocked boolean, is_starved boolean"
+    verdicts = spark.createDataFrame([("a", 1, True, False), ("a", 2, True, False), ("a", 3, False, True)], schema)
+    record = spark.createDataFrame([("a", 1, True, None), ("a", 2, False, False), ("b", 1, True, True)], schema)
+    assert sorted(map(tuple, gr.state_agreement(verdicts, record).collect())) == [
+        ("a", "BLOCKED", 2, 1, 1, 0, 0), ("a", "STARVED", 1, 0, 0, 0, 1)]
