@@ -19,9 +19,9 @@ STEP = WINDOW // 2
 WIDTH = 16
 CLASSES = 64
 INPUTS = 1024
-BATCH = 512
-TRAIN_BATCH = 32
-RATE = 0.01
+BATCH = 256
+TRAIN_BATCH = 64
+RATE = 0.04
 
 
 SMOOTHING = 2.0
@@ -107,6 +107,11 @@ class Vocabulary:
         return pair, place, self.pairs[place] == pair
 
 
+def _turned(x: np.ndarray) -> np.ndarray:
+    """Each matrix transposed, laid out anew: products with it are then several times faster."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
 class Attention:
     """One causal self-attention layer with a residual path; weights in one flat vector."""
 
@@ -131,83 +136,82 @@ class Attention:
         model.bias[:] = 0
         return model
 
-    def _forward(self, inputs: np.ndarray, shares: np.ndarray):
-        x = self.embed[inputs] + self.place
-        q, k, v = x @ self.query, x @ self.key, x @ self.value
-        a = q @ k.transpose(0, 2, 1)
-        a *= WIDTH ** -0.5
-        a += self.MASK
-        a -= a.max(-1, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(-1, keepdims=True)
-        mixed = a @ v
-        h = x + mixed @ self.out
-        z = h.reshape(-1, WIDTH) @ self.head
-        z += self.bias
-        z += np.log(shares)
-        z -= z.max(-1, keepdims=True)
-        return x, q, k, v, a, mixed, h, z
-
-    def log_gains(self, inputs: np.ndarray, wanted: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """By how much the context raises the log probability of the wanted class at every place.
+    def _forward(self, inputs: np.ndarray, wanted: np.ndarray, shares: np.ndarray, real: np.ndarray, safe: bool = False):
+        """The layer's values, and at the places `real` the wanted class's score, all classes' odds and their sum.
 
-        `shares` has the class probabilities before the context counts, a row for each place.
+        `shares` has the class probabilities before the context counts, a row for each of these places.
         """
-        x = (self.embed[inputs] + self.place).reshape(-1, WIDTH)
-        q, k, v = ((x @ w).reshape(-1, WINDOW, WIDTH) for w in (self.query * WIDTH ** -0.5, self.key, self.value))
-        a = q @ k.transpose(0, 2, 1)
+        x = self.embed[inputs] + self.place
+        q, k, v = ((x.reshape(-1, WIDTH) @ w).reshape(x.shape) for w in (self.query, self.key, self.value))
+        a = (q * WIDTH ** -0.5) @ _turned(k)
+        if safe:
+            a += self.MASK
+            a -= a.max(-1, keepdims=True)
         np.exp(a, out=a)
         a *= self.PAST
-        mixed = (a @ v).reshape(-1, WIDTH)
-        mixed /= a.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), a.dtype)
-        z = (x + mixed @ self.out) @ self.head
+        a /= (a.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), a.dtype)).reshape(*a.shape[:2], 1)
+        mixed = (a @ v).reshape(-1, WIDTH)[real]
+        h = x.reshape(-1, WIDTH)[real] + mixed @ self.out
+        z = h @ self.head
         z += self.bias
-        each = np.arange(len(z))
-        own = z[each, wanted.ravel()]
-        found = own - np.log(np.einsum("ij,ij->i", np.exp(z, out=z), shares))
-        if not np.isfinite(found).all():
-            z = self._forward(inputs, shares)[-1]
-            found = (z[each, wanted.ravel()] - np.log(np.exp(z).sum(-1))) - np.log(shares[each, wanted.ravel()])
-        return found.reshape(wanted.shape)
+        if safe:
+            z -= z.max(-1, keepdims=True)
+        own = z[np.arange(len(z)), wanted]
+        odds = np.exp(z, out=z)
+        odds *= shares
+        total = odds @ np.ones((CLASSES, 1), odds.dtype)
+        if not safe and not (np.isfinite(total).all() and total.all()):
+            return self._forward(inputs, wanted, shares, real, safe=True)
+        return x, q, k, v, a, mixed, h, own, odds, total
+
+    def log_gains(self, inputs: np.ndarray, wanted: np.ndarray, shares: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """By how much the context raises the log probability of the wanted classes, at the real places."""
+        *_, own, _, total = self._forward(inputs, wanted, shares, real)
+        return own - np.log(total[:, 0])
 
     def gradient(self, inputs: np.ndarray, wanted: np.ndarray, shares: np.ndarray, real: np.ndarray) -> np.ndarray:
-        """Gradient of the mean loss over the places where `real` holds."""
-        x, q, k, v, a, mixed, h, z = self._forward(inputs, shares)
+        """Gradient of the mean loss over the real places."""
+        x, q, k, v, a, mixed, h, _, p, total = self._forward(inputs, wanted, shares, real)
         out = Attention(np.zeros_like(self.flat))
-        p = np.exp(z)
-        p /= p.sum(-1, keepdims=True)
-        p[np.arange(len(p)), wanted.ravel()] -= 1
-        p *= (real / max(real.sum(), 1)).reshape(-1, 1).astype(np.float32)
-        out.head[:], out.bias[:] = h.reshape(-1, WIDTH).T @ p, p.sum(0)
-        dh = (p @ self.head.T).reshape(h.shape)
-        flat = lambda t: t.reshape(-1, WIDTH)
-        out.out[:] = flat(mixed).T @ flat(dh)
-        dmixed = dh @ self.out.T
-        da = dmixed @ v.transpose(0, 2, 1)
-        da = a * (da - (da * a).sum(-1, keepdims=True)) * WIDTH ** -0.5
+        p /= total
+        p[np.arange(len(p)), wanted] -= 1
+        p /= max(len(p), 1)
+        out.head[:], out.bias[:] = h.T @ p, p.sum(0)
+        own = p @ self.head.T
+        out.out[:] = mixed.T @ own
+        dh, dmixed = np.zeros_like(x), np.zeros_like(x)
+        dh.reshape(-1, WIDTH)[real], dmixed.reshape(-1, WIDTH)[real] = own, own @ self.out.T
+        da = dmixed @ _turned(v)
+        da -= np.einsum("ijk,ijk->ij", da, a)[:, :, None]
+        da *= a
+        da *= WIDTH ** -0.5
         dq, dk, dv = da @ k, da.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dmixed
-        dx = dh + dq @ self.query.T + dk @ self.key.T + dv @ self.value.T
+        flat = lambda t: t.reshape(-1, WIDTH)
+        dx = flat(dh)
         for name, d in (("query", dq), ("key", dk), ("value", dv)):
             getattr(out, name)[:] = flat(x).T @ flat(d)
-        out.place[:] = dx.sum(0)
-        np.add.at(out.embed, inputs.ravel(), flat(dx))
+            dx += flat(d) @ getattr(self, name).T
+        out.place[:] = dh.sum(0)
+        cells = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        out.embed[:] = np.bincount(cells.ravel(), dx.ravel(), out.embed.size).reshape(out.embed.shape)
         return out.flat
 
 
-def windows(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary):
+def windows(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary, step: int = STEP):
     """Cut consecutive texts into windows: the subword before each place, the wanted class, whether to score it.
 
     Place `i` of a window reads the subwords before it; the end of a text stands before the next one.
+    A window begins `step` subwords after the one before it.
     """
     sizes = np.diff(cuts)
-    counts = np.maximum(1, -(-(sizes - WINDOW) // STEP) + 1) * (sizes > 0)
+    counts = np.maximum(1, -(-(sizes - WINDOW) // step) + 1) * (sizes > 0)
     text = np.repeat(np.arange(len(sizes)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    place = (number * STEP)[:, None] + np.arange(WINDOW)
+    place = (number * step)[:, None] + np.arange(WINDOW)
     inside = place < sizes[text][:, None]
     at = np.minimum(cuts[text][:, None] + place, max(len(ids) - 1, 0))
     before = np.where(place > 0, ids[np.maximum(at - 1, 0)], vocabulary.size - 1)
-    fresh = (number == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - STEP)
+    fresh = (number == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - step)
     return before, vocabulary.classes[ids[at]], inside & fresh, text
 
 
@@ -225,24 +229,29 @@ def score_texts(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary, model
     total = np.add.reduceat(np.append(vocabulary.log_after(last, ids), 0), cuts[:-1]) * (np.diff(cuts) > 0)
     for at in range(0, len(before), BATCH):
         part = slice(at, at + BATCH)
-        found = model.log_gains(vocabulary.inputs[before[part]], wanted[part],
-                                vocabulary.shares[before[part].ravel()]) * scored[part]
-        total += np.bincount(text[part], found.sum(1), len(total))
+        real = np.flatnonzero(scored[part])
+        found = model.log_gains(vocabulary.inputs[before[part]], wanted[part].ravel()[real],
+                                vocabulary.shares[before[part].ravel()[real]], real)
+        total += np.bincount(text[part][real // WINDOW], found, len(total))
     return total
 
 
 def train(ids: np.ndarray, cuts: np.ndarray, vocabulary: Vocabulary, start: np.ndarray,
           rate: float = RATE) -> tuple[np.ndarray, int]:
-    """One pass of Adam over the texts from the given weights; new weights and subwords read."""
-    before, wanted, scored, _ = windows(ids, cuts, vocabulary)
+    """One pass of Adam over the texts from the given weights; new weights and subwords read.
+
+    The windows learned from do not overlap, so every subword is learned from once.
+    """
+    before, wanted, scored, _ = windows(ids, cuts, vocabulary, WINDOW)
     order = np.random.default_rng(5).permutation(len(before))
     model = Attention(start.copy())
     mean, square = np.zeros_like(start), np.zeros_like(start)
     steps = -(-len(order) // TRAIN_BATCH)
     for i in range(steps):
         part = order[i * TRAIN_BATCH:(i + 1) * TRAIN_BATCH]
-        g = model.gradient(vocabulary.inputs[before[part]], wanted[part], vocabulary.shares[before[part].ravel()],
-                           scored[part])
+        real = np.flatnonzero(scored[part])
+        g = model.gradient(vocabulary.inputs[before[part]], wanted[part].ravel()[real],
+                           vocabulary.shares[before[part].ravel()[real]], real)
         mean += 0.1 * (g - mean)
         square += 0.01 * (g * g - square)
         pace = rate * (1 - 0.9 * i / steps)

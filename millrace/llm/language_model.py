@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from millrace.llm.attention import CLASSES, RATE, Attention, Vocabulary, score_texts, subwords_before, train
+from millrace.llm.attention import CLASSES, Attention, Vocabulary, score_texts, subwords_before, train
 from millrace.llm.text import column_slices, split_words, text_bytes
 
-TEXTS_PER_WORKER = 1024
-PASSES = 2
+TEXTS_PER_WORKER = 2048
 COMMON_WORDS = 1_000_000
 """Most words whose counts every executor holds (16 MB); the counts of the others are joined."""
 COMMON_PAIRS = 1_000_000
@@ -139,27 +138,19 @@ def _averaged(parts: DataFrame) -> np.ndarray:
     return np.frombuffer(merge(rows)["weights"][0].as_py(), np.float32) if rows.num_rows else np.zeros(0, np.float32)
 
 
-def _fitter(model, vocabulary, weights: np.ndarray, rate: float) -> Callable[[pa.Table], pa.Table]:
-    """What a worker does with its texts: one training pass from the given weights."""
+def _learn(texts: DataFrame, model, vocabulary, start: np.ndarray) -> np.ndarray:
+    """Attention weights after every worker has read its share of the texts once, averaged."""
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("text")
         ids, cuts = _word_pieces(model.value).texts(table["text"].combine_chunks())
-        new, read = train(ids, cuts, vocabulary.value, weights, rate)
+        new, read = train(ids, cuts, vocabulary.value, start)
         return pa.table({"worker": [table["worker"][0].as_py()], "read": [read], "weights": [new.tobytes()]})
 
-    return fit
-
-
-def _learn(texts: DataFrame, model, vocabulary, start: np.ndarray) -> np.ndarray:
-    """Attention weights after `PASSES` rounds over the texts, averaged after each round."""
     workers = max(1, -(-texts.count() // TEXTS_PER_WORKER))
     worker = F.pmod(F.xxhash64("id", "text"), F.lit(workers))
-    texts = texts.select(worker.alias("worker"), "text").checkpoint()
-    for i in range(PASSES):
-        fit = _fitter(model, vocabulary, start, RATE / (1 + i))
-        found = _averaged(texts.groupBy("worker").applyInArrow(fit, "worker long, read long, weights binary"))
-        start = found if len(found) else start
-    return start
+    found = _averaged(texts.select(worker.alias("worker"), "text").groupBy("worker")
+                      .applyInArrow(fit, "worker long, read long, weights binary"))
+    return found if len(found) else start
 
 
 def score_language(texts: DataFrame, model_file: str, learn_from: Column, key: str = "doc_id",

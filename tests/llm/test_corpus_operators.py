@@ -212,9 +212,12 @@ def test_attention_gradient_and_windows():
     assert np.bincount(text, scored.sum(1), 3).tolist() == [50, 0, 70]
     later = np.append(False, text[1:] == text[:-1])
     assert later.any() and not scored[later, :attention.WINDOW // 2].any()
-    inputs, shares = vocabulary.inputs[before], vocabulary.shares[before.ravel()].astype(np.float64)
-    loss = lambda w: -(attention.Attention(w).log_gains(inputs, wanted, shares) * scored).sum() / scored.sum()
-    slope = model.gradient(inputs, wanted, shares, scored)
+    real = np.flatnonzero(scored)
+    inputs, shares = vocabulary.inputs[before], vocabulary.shares[before.ravel()[real]].astype(np.float64)
+    loss = lambda w: -attention.Attention(w).log_gains(inputs, wanted.ravel()[real], shares, real).mean()
+    slope = model.gradient(inputs, wanted.ravel()[real], shares, real)
+    safe = model._forward(inputs, wanted.ravel()[real], shares, real, safe=True)
+    assert safe[-3] - np.log(safe[-1][:, 0]) == pytest.approx(model.log_gains(inputs, wanted.ravel()[real], shares, real))
     for i in np.argsort(-np.abs(slope))[:200:9]:
         step = np.zeros_like(slope)
         step[i] = 1e-5
