@@ -13,6 +13,7 @@ A corpus becomes one pair of Arrow IPC files per range of document keys:
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,17 +33,25 @@ from millrace.llm.token_count import byte_alphabet
 SEQUENCE = 1024
 BATCH = 256
 ROWS_PER_FILE = 16_384
+LONGEST_SPACE = 10_000
+"""Longest run of white space that the rank table's splitter is given; its stack grows with the run."""
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How byte-level tokenizers of this family split a text before merging."""
 
+_SPACES = re.compile(r"\s+")
+
+
+def _has_long_space(text: str) -> bool:
+    return len(text) > LONGEST_SPACE and max(map(len, _SPACES.findall(text)), default=0) > LONGEST_SPACE
+
 
 class Encoder:
     """Encodes whole texts to the ids that a tokenizers definition gives, as bytes.
 
     A byte-level vocabulary whose ids follow its merge order is run as a rank table,
-    which is several times faster. Texts with special strings or characters beyond
-    U+024F, where the two libraries might class a letter differently, and all other
-    kinds of definition go through the tokenizers library itself.
+    which is several times faster. Texts with special strings, with very long white space or
+    with characters beyond U+024F, where the two libraries might class a letter
+    differently, and all other kinds of definition go through the tokenizers library itself.
     """
 
     def __init__(self, definition: str, kind: str):
@@ -68,7 +77,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         if self.ranked and (text.isascii() or max(text) < "\u0250") and not any(
-                s in text for s in self.special):
+                s in text for s in self.special) and not _has_long_space(text):
             ids = self.ranked.encode_ordinary(text)
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
