@@ -2,14 +2,16 @@
 
 Texts are compared as templates: numbers with their separators, units of measure and runs
 of capitalised words each turn into one typed placeholder, all other words stay, without
-regard to case. As capitals differ between copies, a second template keeps the names as
-words. Stretches of words that a document shares with a question are linked in order, with
+regard to case, quotation marks or the way accents are written. In scripts without blanks
+every character is a word. As capitals differ between copies, a second template keeps the
+names as words. Stretches of words that a document shares with a question are linked in order, with
 a few words more or less between them; the same value in the question must always have the
 same counterpart in the document, as when a question was copied or given new values.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +41,28 @@ _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 _UNIT_HASHES = np.sort(split_words(pa.array(UNITS, pa.large_string())).hash)
 
 
+_UNSPACED = {"CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "MYANMAR", "KHMER"}
+"""Scripts without blanks between words, by the first word of their characters' names."""
+
+
+class _Separated(dict):
+    """Translates characters beyond ASCII so that only letters and digits remain, and words stand apart."""
+
+    def __missing__(self, code: int) -> str:
+        letter = chr(code)
+        if code < 128:
+            found = letter
+        elif unicodedata.category(letter)[0] in "LMN":
+            found = f" {letter} " if unicodedata.name(letter, "").split("-")[0].split(" ")[0] in _UNSPACED else letter
+        else:
+            found = "'" if letter in "‘’" else " "
+        self[code] = found
+        return found
+
+
+_SEPARATED = _Separated()
+
+
 class Template(NamedTuple):
     """Texts as words and placeholders, one text after the other."""
 
@@ -51,22 +75,38 @@ class Template(NamedTuple):
     words: np.ndarray
 
 
-def _fold(text: str) -> str:
-    return text.upper().casefold()
+def _spaced(text: str) -> str:
+    return text if text.isascii() else unicodedata.normalize("NFKC", text).translate(_SEPARATED)
+
+
+def _capitals(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the characters that begin at `starts` in UTF-8 are capitals, in any script."""
+    head = data[starts]
+    found = (head >= 65) & (head < 91)
+    other = np.flatnonzero(head >= 0xC0)
+    if len(other):
+        size = np.select([head[other] < 0xE0, head[other] < 0xF0], [2, 3], 4)
+        places = np.minimum(starts[other][:, None] + np.arange(4), len(data) - 1)
+        letters = np.where(np.arange(4) < size[:, None], data[places], 0).astype(np.uint8).view(np.uint32)[:, 0]
+        known, at = np.unique(letters, return_inverse=True)
+        names = [c.tobytes().rstrip(b"\0").decode() for c in known]
+        found[other] = np.array([c.isupper() or c.istitle() for c in names])[at]
+    return found
 
 
 def _templates(texts: pa.Array) -> tuple[Template, Template]:
     """The texts with names as placeholders, and with names as words."""
-    folded = pa.array([_fold(t) for t in texts.to_pylist()], pa.large_string())
+    spaced = [_spaced(t) for t in texts.to_pylist()]
+    texts, folded = (pa.array(t, pa.large_string()) for t in (spaced, [t.upper().casefold() for t in spaced]))
     words = split_words(folded, letters=_LETTERS)
     raw, data = text_bytes(texts)[0], text_bytes(folded)[0]
     starts = split_words(texts, letters=_LETTERS).start
-    head, second = raw[starts], raw[np.minimum(starts + 1, max(len(raw) - 1, 0))]
+    head = raw[starts]
     number = (head >= 48) & (head < 58)
     follows = np.zeros(len(head), bool)
     follows[1:] = words.row[1:] == words.row[:-1]
     unit = follows & np.roll(number, 1) & ~number & np.isin(words.hash, _UNIT_HASHES)
-    name = ((head >= 65) & (head < 91) | (head == 0xC3) & (second >= 0x80) & (second < 0x9F)) & ~unit
+    name = _capitals(raw, starts) & ~unit
     joined = follows & number & np.roll(number, 1)
     joined[1:] &= (words.start[1:] - words.end[:-1] == 1) & np.isin(data[words.end[:-1]], _SEPARATORS)
 
@@ -216,7 +256,8 @@ def find_leaks(texts: DataFrame, questions: DataFrame, key: str = "doc_id", text
     Returns one row per document and question found: `key`, `question_key`, and for the
     fullest copy `share` (of the question's words) and `changed` (values that differ from
     the question's). Null and empty texts match nothing, nor do questions under four words;
-    rows with a null key are ignored; repeated rows count once.
+    rows with a null key are ignored; repeated rows count once. Texts of any length are
+    searched whole; without texts or questions there are no rows. Other columns are ignored.
     """
     texts = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     questions = (questions.select(F.col(question_key).cast("long").alias("item"), F.col(question).alias("text"))

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -102,6 +103,13 @@ def test_token_files_round_trip(spark, corpus, tmp_path):
     assert first.sequence(1)[0].tolist() == stream[token_files.SEQUENCE:2 * token_files.SEQUENCE]
 
 
+def test_very_long_white_space_is_encoded_like_any_other():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read(), "<u2")
+    for text in (" " * 2_000_000, "a" + "\n" * 1_500_000 + "b", "x " * 20_000):
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_equal_the_library_and_point_at_their_bytes(corpus):
     texts, df = corpus
     library = SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
@@ -183,6 +191,31 @@ def test_leaks_with_values_of_other_width(spark):
     assert {k: rows[k] for k in (0, 1, 2, 4)} == {0: (1, 1, 4), 1: (2, 1, 2), 2: (3, 1, 0), 4: (1, 1, 1)}
 
 
+def test_leaks_in_any_script_and_with_other_marks(spark):
+    items = {1: "小明有五個蘋果，給了小紅三個，他還剩幾個？", 2: "What is the capital city of France?", 3: "Where did Tom's brother put the old key",
+             4: "Сколько яблок осталось у Маши после того как Петя взял себе три", 5: "กรุงเทพเป็นเมืองหลวงของประเทศไทย"}
+    texts = {10: (1, "問題：小明有五個蘋果 給了小紅三個 他還剩幾個"), 20: (2, "“What is the capital city of France?”"),
+             30: (3, "where did Tom’s brother put the old key"), 40: (4, items[4].replace("Маши", "Оли").replace("Петя", "Юра")),
+             41: (4, items[4].upper()), 50: (5, "ถาม" + items[5] + "ใช่ไหม"), 60: (None, "完全不同的一句話，沒有任何題目在裡面。"),
+             21: (2, unicodedata.normalize("NFD", "Was “What—is the capital city of France” asked?"))}
+    docs = spark.createDataFrame([(i, t, 1) for i, (_, t) in texts.items()] * 2, "doc_id long, text string, item_id int")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, q) for i, (q, _) in texts.items() if q)
+
+
+def test_leaks_equal_a_plain_search_for_copies(spark):
+    rng = random.Random(9)
+    letters = ["ab", "Ba", "де", "Ёж", "山", "川", "ü", "7"]
+    make = lambda n: [rng.choice(letters) + rng.choice(letters) for _ in range(n)]
+    items = {i: " ".join(make(rng.randint(8, 14))) for i in range(40)}
+    texts = {i: " ".join([*make(rng.randint(0, 30)), *(items[rng.randrange(40)].split() if i % 2 else []), *make(rng.randint(0, 30))])
+             for i in range(100)} | {100: " ".join(make(30_000) + [items[5]])}
+    found = decontamination.find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                       spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    whole = {(r.doc_id, r.item_id) for r in found.collect() if r.share == 1 and r.changed == 0}
+    assert whole >= {(d, i) for d, t in texts.items() for i, q in items.items() if f" {q} " in f" {t} "}
+
+
 def test_urls_by_rule_and_by_links(spark):
     link = '<a href="https://{}/x">'.format
     pages = [(1, "http://good.com/a", link("Friend.org") * 2), (2, "https://friend.org/b?x", ""), (3, "http://bad.net/es/1", ""),
