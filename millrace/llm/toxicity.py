@@ -25,7 +25,6 @@ LEAST_EVIDENCE = 12.0
 """Surprise, in nats, from which a term counts as typical of toxic texts."""
 FIRM_EVIDENCE = 50.0
 """Surprise from which misspellings of a learned term count too."""
-MAX_TERMS = 4096
 STEMS = (4, 5, 6)
 WINDOW = 6
 MEMO_WORDS = 300_000
@@ -216,9 +215,9 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[str], list[str], lis
         return [*INSULTS], [], [], []
     surprise = F.col("toxic") * math.log((sizes[0] + sizes[1]) / sizes[1])
     usage = _usage(sample).checkpoint()
-    found = {r[0]: r[1] for r in (
-        usage.where((surprise >= LEAST_EVIDENCE) & (F.col("other") * 50 <= F.col("toxic")))
-        .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).select("term", surprise).collect())}
+    # The sample's size bounds the terms.
+    typical = usage.where((surprise >= LEAST_EVIDENCE) & (F.col("other") * 50 <= F.col("toxic")))
+    found = {r[0]: r[1] for r in typical.select("term", surprise).collect()}
     stems = {t[:-1] for t in found if t.endswith("*")}
     stems = {s for s in stems if not any(s[:n] in stems for n in STEMS if n < len(s))}
     words = {t: v for t, v in found.items() if not t.endswith("*")}
@@ -249,7 +248,8 @@ def score_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 
     At most SAMPLE_ROWS labelled texts are learned from, only rows of `labels` for which
     `may_learn` holds. Null and empty texts get the score of a text without hits. Without
-    usable labels the built-in terms and weights decide. Repeated rows are scored alike.
+    usable labels the built-in terms and weights decide. Repeated rows are scored alike, texts
+    of any length whole; an empty table gives no rows. Other columns are ignored.
     """
     labels = labels.where((may_learn if may_learn is not None else F.lit(True))
                           & F.col(key).isNotNull() & F.col(label).isin(0, 1))
