@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.sizing import MAX_BROADCAST_ROWS
+
 ROUNDS = 20
 DAMPING = 0.85
+HOST_PARTS = 64
+"""Parts into which the pages of each host are dealt where the known hosts are too many to broadcast."""
 MAX_DISTRUST = 0.5
 """Share of distrust in all a host receives from which its pages are blocked."""
 
@@ -77,6 +81,15 @@ def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataF
     return scores
 
 
+def _with_hosts(pages: DataFrame, hosts: DataFrame, key: str) -> DataFrame:
+    """Pages with what is known of their hosts, however many pages a host has."""
+    if hosts.count() <= MAX_BROADCAST_ROWS:
+        return pages.join(F.broadcast(hosts), "host", "left")
+    part = F.pmod(F.xxhash64(key), F.lit(HOST_PARTS))
+    spread = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return pages.withColumn("part", part).join(spread, ["host", "part"], "left").drop("part")
+
+
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id", url: str = "url",
                 html: str = "html") -> DataFrame:
     """Allow or block every page: `key`, `host`, `path`, `rule`, `verdict`.
@@ -85,7 +98,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "
     the rules allow are trusted seeds, those most of whose pages they block are
     distrusted ones, and a host is blocked if over half of what reaches it over links is
     distrust. Hosts that nothing reaches, pages without a host among them, are allowed.
-    Null urls and pages have empty hosts and no links; repeated rows are judged alike.
+    Null urls and pages have empty hosts and no links; repeated rows are judged alike, pages of
+    any length are searched whole for links, and an empty table gives no rows.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     judged = pages.select(F.col(key), host.alias("host"), path.alias("path")).withColumn(
@@ -98,7 +112,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "
     kind = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)) for k in ("trust", "distrust")}
     bad = (scores.groupBy("host").agg(kind["trust"].alias("trust"), kind["distrust"].alias("distrust"))
            .where(F.col("distrust") > MAX_DISTRUST * (F.col("trust") + F.col("distrust")))
-           .select("host", F.lit("block").alias("by_links")))
-    return judged.join(bad, "host", "left").select(
+           .select("host", F.lit("block").alias("by_links")).checkpoint())
+    return _with_hosts(judged, bad, key).select(
         key, "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", "by_links", F.lit("allow")).alias("verdict"))
