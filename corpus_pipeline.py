@@ -1,13 +1,15 @@
 """Cleans the `documents` table step by step and encodes what is left for training.
 
 Each stage takes (spark, docs, root), works on all documents the stage before it kept
-and returns them with the same columns; the last returns the encoded texts. Rows without
-a doc_id cannot be told apart by the verdicts and stay.
+and returns them with the same columns; the last returns the encoded texts. Verdicts hold
+for a row's text together with its doc_id, so other texts under the same id, or without
+one, are judged on their own. Null texts count as empty. Empty tables pass through.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import find_leaks
 from millrace.llm.near_duplicates import near_duplicates
@@ -17,31 +19,40 @@ from millrace.llm.queries import tokenizer_file
 from millrace.llm.toxicity import score_toxicity
 from millrace.session import new_work_dir
 
+ROW = "row_key"
+"""Tells texts apart in the verdicts of a stage."""
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose rows have no verdict in `rejected`."""
+    return _keyed(docs).join(rejected.select(ROW).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts that are too short or mostly repeat themselves."""
-    return _without(docs, repetition_quality(docs).where("NOT kept"))
+    """Drop texts that are too short, empty ones included, or mostly repeat themselves."""
+    return _without(docs, repetition_quality(_keyed(docs), ROW).where("NOT kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts that the toxicity model, learned from `labels`, rejects."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    return _without(docs, score_toxicity(docs, labels).where("predicted = 1"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    keyed = _keyed(docs)
+    return _without(docs, score_toxicity(keyed, keyed.select("doc_id", ROW).join(labels, "doc_id"), ROW).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of each document."""
-    kept = _without(docs, near_duplicates(docs, words=5).where("NOT kept"))
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    """Keep one document of each group of near copies, and one row of each that is repeated."""
+    rejected = near_duplicates(_keyed(docs), ROW, words=5).where("NOT kept")
+    return _keyed(_without(docs, rejected)).dropDuplicates([ROW]).select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a question of `benchmark`."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
+    return _without(docs, find_leaks(_keyed(docs), spark.read.parquet(f"{root}/benchmark.parquet"), ROW))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
