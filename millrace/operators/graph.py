@@ -318,3 +318,21 @@ def state_agreement(states: DataFrame, status: DataFrame) -> DataFrame:
         F.count("*").alias("compared"), F.count_if(F.expr("verdict AND record")).alias("both_true"),
         F.count_if(F.expr("verdict AND NOT record")).alias("rules_only"), F.count_if(F.expr("NOT verdict AND record")).alias("record_only"),
         F.count_if(F.expr("NOT verdict AND NOT record")).alias("both_false"))
+
+
+def bottleneck_episodes(instants: DataFrame) -> DataFrame:
+    """Longest runs of successive instants at which the same node limits a path.
+
+    ``instants`` has one row per path and instant: ``position``, ``node_id`` and ``reasons`` of its
+    bottleneck, null where it has none. An hour without readings is no instant and ends nothing.
+    """
+    path = Window.partitionBy("path_id")
+    in_order = path.orderBy("timestamp")
+    starts = ~F.col("position").eqNullSafe(F.lag("position").over(in_order))
+    runs = (instants.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_order))
+            .withColumn("latest", F.max("timestamp").over(path)).where("position IS NOT NULL"))
+    return runs.groupBy("path_id", "run", "position", "node_id", "latest").agg(
+        F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"), F.count("*").alias("instants"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons")).select(
+        "path_id", "position", "node_id", "start_time", "end_time", "instants", "reasons",
+        (F.col("end_time") == F.col("latest")).alias("is_open"))

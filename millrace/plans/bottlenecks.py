@@ -42,10 +42,8 @@ class _Rules:
     """The shared pieces of rule evaluation, built once per job so that every
     branch of a composed plan reuses the same exchanges."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.rules = _rules(spark, root)
-        self.readings = _readings(spark, root)
-        self.links = _links(spark, root)
+    def __init__(self, rules: DataFrame, readings: DataFrame, links: DataFrame):
+        self.rules, self.readings, self.links = rules, readings, links
         self.moments = ru.instants(self.readings)
         self.active = ru.active_rules(self.moments, self.rules)
         self.truths = ru.rule_truths(self.active, self.rules, self.readings)
@@ -57,20 +55,24 @@ class _Rules:
         return ru.rule_evidence(self.truths.select(*ru.TRUTH_COLUMNS), self.rules)
 
 
+def _load(spark: SparkSession, root: str) -> _Rules:
+    return _Rules(_rules(spark, root), _readings(spark, root), _links(spark, root))
+
+
 def active_rules(spark: SparkSession, root: str) -> DataFrame:
-    return _Rules(spark, root).active
+    return _load(spark, root).active
 
 
 def rule_truths(spark: SparkSession, root: str) -> DataFrame:
-    return _Rules(spark, root).truths.select(*ru.TRUTH_COLUMNS)
+    return _load(spark, root).truths.select(*ru.TRUTH_COLUMNS)
 
 
 def node_states(spark: SparkSession, root: str) -> DataFrame:
-    return _Rules(spark, root).states()
+    return _load(spark, root).states()
 
 
 def rule_evidence(spark: SparkSession, root: str) -> DataFrame:
-    return _Rules(spark, root).evidence()
+    return _load(spark, root).evidence()
 
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -110,17 +112,21 @@ def _resolved(r: _Rules) -> DataFrame:
     return gr.resolve_inactive(r.states(), r.links)
 
 
-def _on_paths(spark: SparkSession, root: str, r: _Rules) -> DataFrame:
-    return gr.path_states(_resolved(r), read_table(spark, root, "graph_paths"), ru.graph_nodes(r.links))
+def _on_paths(r: _Rules, paths: DataFrame) -> DataFrame:
+    return gr.path_states(_resolved(r), paths, ru.graph_nodes(r.links))
+
+
+def _paths(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "graph_paths")
 
 
 def resolve_inactive(spark: SparkSession, root: str) -> DataFrame:
-    return _resolved(_Rules(spark, root)).select("timestamp", "node_id", "is_blocked",
+    return _resolved(_load(spark, root)).select("timestamp", "node_id", "is_blocked",
                                                         "is_starved")
 
 
 def path_states(spark: SparkSession, root: str) -> DataFrame:
-    return _on_paths(spark, root, _Rules(spark, root))
+    return _on_paths(_load(spark, root), _paths(spark, root))
 
 
 def path_pressure(spark: SparkSession, root: str) -> DataFrame:
@@ -135,8 +141,8 @@ def path_bottleneck(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bottleneck_reasons(spark: SparkSession, root: str) -> DataFrame:
-    r = _Rules(spark, root)
-    rows = gr.attach_evidence(_on_paths(spark, root, r).where("path_id IS NOT NULL"), r.evidence())
+    r = _load(spark, root)
+    rows = gr.attach_evidence(_on_paths(r, _paths(spark, root)).where("path_id IS NOT NULL"), r.evidence())
     return gr.reasons_from_evidence(gr.path_pressure(rows)) \
         .select("timestamp", "path_id", "position", "node_id", "bottleneck_desc")
 
@@ -152,8 +158,13 @@ def report_rule_problems(spark: SparkSession, root: str) -> list[tuple[str, str]
 def detect_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
     """Bottleneck of every path at every instant, from readings, rules, edges and paths."""
     report_rule_problems(spark, root)
-    r = _Rules(spark, root)
-    return gr.detect_bottlenecks(_on_paths(spark, root, r), r.evidence())
+    return bottlenecks_of(_readings(spark, root), _rules(spark, root), _links(spark, root), _paths(spark, root))
+
+
+def bottlenecks_of(readings: DataFrame, rules: DataFrame, links: DataFrame, paths: DataFrame) -> DataFrame:
+    """Bottleneck of every path at every instant of the given readings."""
+    r = _Rules(rules, readings, links)
+    return gr.detect_bottlenecks(_on_paths(r, paths), r.evidence())
 
 
 def write_bottlenecks(df: DataFrame, path: str) -> None:
