@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import near_duplicates as near
 from millrace.llm import (decontamination, exact_duplicates, filter_audit, language_model, piece_codec, quality,
-                          sharding, token_count, token_files, toxicity, url_filter)
+                          quoted_questions, sharding, token_count, token_files, toxicity, url_filter)
 from millrace.session import new_work_dir
 
 SHARD_WEIGHTS = (1.0,) * 8
@@ -106,3 +106,9 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are equal but for white space, and which one of them to keep."""
     return exact_duplicates.exact_duplicates(_documents(spark, root))
+
+
+def quoted_exam_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Study notes that hold an exam question with few words changed."""
+    return quoted_questions.quoted_questions(spark.read.parquet(f"{root}/study_notes.parquet"),
+                                             spark.read.parquet(f"{root}/exam_items.parquet"))

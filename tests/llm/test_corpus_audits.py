@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.llm.conversation_repair import SPILL_BYTES, _Repair, repair_conversations
 from millrace.llm.exact_duplicates import exact_duplicates, recipes
 from millrace.llm.filter_audit import filter_audit
+from millrace.llm.quoted_questions import quoted_questions
 
 WHITE = " \t\n\v\f\r"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -161,3 +162,34 @@ def test_the_way_back_through_a_giant_conversation_is_spilled():
     cost, audit, digest = repair.finish()
     assert (cost, audit.replace("K", "")) == (10, "IDI")
     assert digest == sha256("\n".join(lines).encode()).hexdigest()
+
+
+def plain_edits(question, words):
+    """Fewest edits from the question to any stretch of the words, by the whole table."""
+    row = [0] * (len(words) + 1)
+    for i, q in enumerate(question, 1):
+        new = [i]
+        for j, w in enumerate(words, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (q != w)))
+        row = new
+    return min(row)
+
+
+def test_quoted_questions_equal_a_full_alignment(spark):
+    rng = random.Random(8)
+    pool = ["Abc", "дом", "été", "7", "山", "川", "x1"]
+    questions = {i: rng.choices(pool, k=rng.choice([0, 1, 4, 5, 9, 12, 20])) for i in range(30)}
+    questions[30] = questions[29]
+    texts = {}
+    for i in range(120):
+        quote = list(questions[rng.randrange(30)])
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randint(0, len(quote))
+            quote[at:at + rng.randint(0, 1)] = rng.choices(pool + ["new"], k=rng.randint(0, 1))
+        texts[i] = rng.choices(["other", "дом", "山"], k=rng.randint(0, 15)) + quote + rng.choices(["Abc", "7", "o"], k=rng.randint(0, 15))
+    marks = lambda words: "".join(w.upper() + rng.choice([" ", "\n", "—", " “", "’ "]) for w in words)
+    found = quoted_questions(spark.createDataFrame([(i, marks(t), 1) for i, t in texts.items()] + [(500, None, 1)], "note_id long, text string, edits int"),
+                             spark.createDataFrame([(i, " ".join(q)) for i, q in questions.items()], "item_id long, question string"))
+    lower = lambda words: [w.lower() for w in words]
+    expected = {(t, q, plain_edits(lower(question), lower(words))) for t, words in texts.items() for q, question in questions.items() if question}
+    assert {tuple(r) for r in found.collect()} == {(t, q, e) for t, q, e in expected if e <= len(questions[q]) // 5}
