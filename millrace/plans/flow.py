@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import utc_date
 from millrace.operators import flow as fl
 from millrace.operators import planning as pl
+from millrace.operators import reshape as rs
 from millrace.operators import series as se
 from millrace.sources.tables import read_table, table_path
 
@@ -80,6 +82,15 @@ def feasible_throughput(spark: SparkSession, root: str) -> DataFrame:
     return fl.feasible_throughput(_daily(spark, root), read_table(spark, root, "flow_nodes"))
 
 
+def flow_of_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """What every node did on one day, the newest unless named: a column per attribute, rounded for display."""
+    daily = _daily(spark, root)
+    day = day or str(daily.agg(F.max(utc_date("timestamp"))).first()[0] or FIRST_RUN_DAY)
+    wide = rs.pivot_metrics(rs.day_slice(daily, day), ["timestamp", "node_id"], "attr_name", "attr_value",
+                            (fl.UNCONSTRAINED, fl.CONSTRAINED, fl.RATIO, fl.STOCK))
+    return rs.round_float_columns(wide, 2)
+
+
 def flow_arrays_to_long(spark: SparkSession, root: str, start_date: str = FIRST_RUN_DAY) -> DataFrame:
     """The daily arrays of the stored capacity run as dated long rows."""
     runs = spark.read.parquet(table_path(root, "capacity_runs"))

@@ -69,3 +69,13 @@ def test_quartiles_within_rank_error(spark, sf01):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks, (row, q)
             assert min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_flow_of_day_is_the_newest_day_in_one_row_per_node(spark, sf001):
+    rows = fp.flow_of_day(spark, sf001).collect()
+    daily = spark.read.parquet(f"{sf001}/daily_flow.parquet").toPandas()
+    newest = daily[daily.timestamp == daily.timestamp.max()]
+    assert {r.node_id for r in rows} == set(newest.node_id)
+    for r in newest.itertuples():
+        found = next(x for x in rows if x.node_id == r.node_id)
+        assert abs(found[r.attr_name] - r.attr_value) <= 0.00500001
