@@ -33,6 +33,8 @@ def reconcile_landing(pipeline: TelemetryPipeline, expected: Mapping[str, int] |
     another row. Raises when the registered database lacks a table; logs every source whose
     number of landed rows differs from ``expected``.
     """
+    if not pipeline.database:
+        raise RuntimeError("register the pipeline's database first")
     missing = [r[0] for r in check_tables(pipeline.spark, pipeline.database, [*REPORTED, "gym_summary"]).collect()]
     if missing:
         raise RuntimeError(f"database {pipeline.database} lacks {', '.join(missing)}")
