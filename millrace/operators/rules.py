@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import use_case_of
@@ -99,13 +99,20 @@ def _compare(value: Column, lo: Column, hi: Column, op: Column) -> Column:
 
 
 def rule_truths(active: DataFrame, rules: DataFrame, readings: DataFrame) -> DataFrame:
-    """Truth of every active, valid rule at every instant against its first reading."""
-    good = bounded_broadcast(valid_rules(rules).select(
-        "rule_id", "evaluation_node", "metric_id", "data_type", "operator", "min_value",
-        "max_value", "node", "rule_type", "rule_seq", "truth_value"))
-    bound = active.join(good, "rule_id")
+    """Truth of every active, valid rule at every instant against its first reading.
+
+    Active rules meet the readings with no more than their names; what else the rule table
+    says is added afterwards, so that its texts are not shuffled once per instant.
+    """
+    good = valid_rules(rules)
+    sought = bounded_broadcast(good.select("rule_id", "evaluation_node", "metric_id"))
+    told = bounded_broadcast(good.select(
+        "rule_id", "data_type", "operator", "min_value", "max_value", "node", "rule_type", "rule_seq", "truth_value",
+        use_case_of("node").alias("use_case_id")))
+    bound = active.select("timestamp", "rule_id").join(sought, "rule_id")
     firsts = first_readings(readings).withColumnRenamed("node_id", "evaluation_node")
-    j = bound.join(firsts, ["timestamp", "evaluation_node", "metric_id"], "left")
+    j = (bound.join(firsts, ["timestamp", "evaluation_node", "metric_id"], "left")
+         .select("timestamp", "rule_id", "value").join(told, "rule_id"))
     v, lo, hi, op, dt = (F.col("value"), F.col("min_value"), F.col("max_value"), F.col("operator"),
                          F.col("data_type"))
     v_num = _num(v)
@@ -184,37 +191,41 @@ def node_states(moments: DataFrame, truths: DataFrame, rules: DataFrame,
                 links: DataFrame) -> DataFrame:
     """Blocked/starved verdict per instant and graph node; starved wins when both hold.
 
-    ``truths`` is the output of :func:`rule_truths`. Each truth goes only to the rules
-    whose formula names it, and to its own rule at place 0, which says that the rule is
-    active. One aggregation per instant and node then holds all that the formula of the
-    node's first active rule of each type needs.
+    ``truths`` is the output of :func:`rule_truths`. Each true rule goes only to the rules whose
+    formula names it, and each active one to itself at place 0. One aggregation per instant and
+    node then holds all that the formula of the node's first active rule of each type needs.
+    Rules travel as their rank among the node's rules of that type and the number of their shape.
     """
-    formulas = with_shape(valid_rules(rules)).select(
-        use_case_of("node").alias("use_case_id"), F.col("node").alias("node_id"),
-        F.struct("rule_type", "rule_seq", "truth_value", F.col("rule_id").alias("owner"), "shape").alias("rule"),
+    in_order = Window.partitionBy("node", "rule_type").orderBy("rule_seq", "truth_value", "rule_id")
+    formulas = with_shape(valid_rules(rules).where(F.col("rule_type").isin(*STATE_TYPES)))
+    shapes = sorted(r[0] for r in formulas.select("shape").where("shape IS NOT NULL").distinct().collect())
+    known = F.array(*map(F.lit, shapes)).cast("array<string>")
+    formulas = formulas.withColumn("rank", F.row_number().over(in_order)).select(
+        use_case_of("node").alias("use_case_id"), F.col("node").alias("node_id"), (F.col("rule_type") == "STARVED").alias("starved"),
+        "rank", (F.array_position(known, F.col("shape")) - 1).cast("int").alias("shape"),
         F.posexplode(F.concat(F.array("rule_id"), "operands")).alias("place", "rule_id"))
     sent = truths.select("use_case_id", "timestamp", "rule_id", "truth").join(
-        bounded_broadcast(formulas), ["use_case_id", "rule_id"])
-    entry = F.struct("rule", F.col("place").cast("long").alias("place"), "truth")
-    rows = sent.select("use_case_id", "timestamp", "node_id", entry.alias("entry"), F.lit(False).alias("in_graph"))
+        bounded_broadcast(formulas), ["use_case_id", "rule_id"]).where("place = 0 OR truth")
+    rows = sent.select("use_case_id", "timestamp", "node_id", F.struct("starved", "rank", "shape", "place").alias("entry"),
+                       F.lit(False).alias("in_graph"))
     grid = moments.join(bounded_broadcast(graph_nodes(links)), "use_case_id").select(
         "use_case_id", "timestamp", "node_id", F.lit(None).cast(rows.schema["entry"].dataType).alias("entry"),
         F.lit(True).alias("in_graph"))
     nodes = (rows.union(grid).groupBy("use_case_id", "timestamp", "node_id")
              .agg(F.collect_list("entry").alias("entries"), F.bool_or("in_graph").alias("in_graph")).where("in_graph"))
 
-    def first_rule(kind: str) -> Column:
-        return F.array_min(F.filter("entries", lambda e: (e["place"] == 0) & (e["rule"]["rule_type"] == kind)))["rule"]
+    def first_rule(starved: bool) -> Column:
+        active = F.filter("entries", lambda e: (e["place"] == 0) & (e["starved"] == F.lit(starved)))
+        return F.array_min(F.transform(active, lambda e: F.struct(e["rank"].alias("rank"), e["shape"].alias("shape"))))
 
-    def operands(rule: str) -> Column:
-        own = F.filter("entries", lambda e: (e["place"] > 0) & (e["rule"]["owner"] == F.col(rule)["owner"]))
-        return F.map_from_entries(F.transform(own, lambda e: F.struct(e["place"], e["truth"])))
+    def operands(rule: str, starved: bool) -> Column:
+        own = F.filter("entries", lambda e: (e["place"] > 0) & (e["starved"] == F.lit(starved)) & (e["rank"] == F.col(rule)["rank"]))
+        return F.map_from_entries(F.transform(own, lambda e: F.struct(e["place"].cast("long"), F.lit(True))))
 
-    shapes = sorted(r[0] for r in formulas.select("rule.shape").where("shape IS NOT NULL").distinct().collect())
-    found = (nodes.select("timestamp", "node_id", "entries", first_rule("BLOCKED").alias("b"),
-                          first_rule("STARVED").alias("s"))
-             .select("timestamp", "node_id", F.col("b.shape").alias("b_shape"), F.col("s.shape").alias("s_shape"),
-                     operands("b").alias("b_truths"), operands("s").alias("s_truths"))
+    found = (nodes.select("timestamp", "node_id", "entries", first_rule(False).alias("b"), first_rule(True).alias("s"))
+             .select("timestamp", "node_id", F.get(known, F.col("b.shape")).alias("b_shape"),
+                     F.get(known, F.col("s.shape")).alias("s_shape"),
+                     operands("b", False).alias("b_truths"), operands("s", True).alias("s_truths"))
              .select("timestamp", "node_id", evaluate_shapes(F.col("b_shape"), "b_truths", shapes).alias("b"),
                      evaluate_shapes(F.col("s_shape"), "s_truths", shapes).alias("is_starved")))
     return found.select("timestamp", "node_id", (F.col("b") & ~F.col("is_starved")).alias("is_blocked"), "is_starved")

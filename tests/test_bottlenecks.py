@@ -13,6 +13,7 @@ from millrace.operators.graph import classify_bottlenecks, daily_path_bottleneck
 from millrace.operators import graph as gr
 from millrace.plans import bottlenecks as bp
 from millrace.plans import bottlenecks_sql as sql
+from millrace.sources.tables import METRIC_READINGS, NODE_RULES
 from tests.compare import assert_same
 
 CASES = [
@@ -258,3 +259,24 @@ def test_agreement_counts_only_what_both_sides_know(spark):
     record = spark.createDataFrame([("a", 1, True, None), ("a", 2, False, False), ("b", 1, True, True)], schema)
     assert sorted(map(tuple, gr.state_agreement(verdicts, record).collect())) == [
         ("a", "BLOCKED", 2, 1, 1, 0, 0), ("a", "STARVED", 1, 0, 0, 0, 1)]
+
+
+def test_rule_texts_are_not_shuffled_per_instant(spark, capsys):
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    rules = spark.createDataFrame([(r, "v_a", kind, "v_a", "m", "NUMERIC", "GT", "1", None, formula, "long", "short", "d", start, end, i)
+                                   for i, (r, kind, formula) in enumerate([("r1", "BLOCKED", "r1 and not r2"), ("r2", "BLOCKED", "r2"),
+                                                                           ("r3", "STARVED", "r2 and r3")])], NODE_RULES)
+    readings = spark.createDataFrame([(start, "v_a", "m", "5", 1), (dt.datetime(2024, 1, 2), "v_a", "m", "0", 2)], METRIC_READINGS)
+    links = spark.createDataFrame([("v", "v_a", "v_b", 1, 1, 1)],
+                                  "use_case_id string, parent_node_id string, child_node_id string, is_parent_active int, "
+                                  "is_child_active int, edge_seq long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        states = bp._Rules(rules, readings, links).states()
+        states.explain("formatted")
+        found = sorted((r.timestamp.day, r.node_id, r.is_blocked, r.is_starved) for r in states.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == [(1, "v_a", False, True), (1, "v_b", False, False), (2, "v_a", False, False), (2, "v_b", False, False)]
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(.*timestamp", capsys.readouterr().out)
+    assert moved and not any(text in columns for columns in moved for text in ("truth_value", "min_value", "operator"))
