@@ -2,7 +2,8 @@
 
 History rows are long: ``(node_id, timestamp, metric, value)``.  All series
 work runs as window functions partitioned by node, so one shuffle places each
-series in one task and the windows that follow reuse that partitioning.
+series in one task and the windows that follow reuse that partitioning. Windows
+along a series order it by timestamp, as its positions do, so that it is sorted once.
 Scale comes from the number of series; a series itself is at most a few tens
 of thousands of days.
 """
@@ -78,7 +79,7 @@ def positive_series(clean: DataFrame) -> DataFrame:
 
 def rolling_stats(series: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     """Trailing mean and max of input over ``rows`` positions (fewer at the start)."""
-    w = Window.partitionBy("node_id").orderBy("position").rowsBetween(-(rows - 1), 0)
+    w = Window.partitionBy("node_id").orderBy("timestamp").rowsBetween(-(rows - 1), 0)
     return (series.withColumn("rolling_mean", F.avg(INPUT).over(w))
             .withColumn("rolling_max", F.max(INPUT).over(w)))
 
@@ -91,7 +92,7 @@ def with_trend(series: DataFrame, period: int = PERIOD, fit_points: int = FIT_PO
     fitted on [f, f + fit_points) and the tail line on [b - fit_points, b).
     """
     half = period // 2
-    ordered = Window.partitionBy("node_id").orderBy("position")
+    ordered = Window.partitionBy("node_id").orderBy("timestamp")
     whole = Window.partitionBy("node_id")
     p, n = F.col("position"), F.col("n")
     f, b = F.lit(half), n - half - 1
@@ -116,14 +117,17 @@ def with_trend(series: DataFrame, period: int = PERIOD, fit_points: int = FIT_PO
 
 
 def with_seasonal(trended: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Seasonal = mean detrended value of the position's slot, centred on the mean of slot means."""
-    rows = trended.where(F.col("trend").isNotNull()).withColumn("slot", F.col("position") % period)
-    slots = rows.groupBy("node_id", "slot").agg(
-        F.avg(F.col(INPUT) - F.col("trend")).alias("slot_mean"))
-    centre = slots.groupBy("node_id").agg(F.avg("slot_mean").alias("centre"))
-    seasonal = slots.join(centre, "node_id").select(
-        "node_id", "slot", (F.col("slot_mean") - F.col("centre")).alias("seasonal"))
-    out = rows.join(seasonal, ["node_id", "slot"]).drop("slot")
+    """Seasonal = mean detrended value of the position's slot, centred on the mean of slot means.
+
+    Both means are taken over windows, so that the trend of a series is worked out only once.
+    """
+    rows = trended.where("trend IS NOT NULL AND node_id IS NOT NULL").withColumn("slot", F.col("position") % period)
+    in_slot = Window.partitionBy("node_id", "slot").orderBy("position")
+    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    means = rows.select("*", F.avg(F.col(INPUT) - F.col("trend")).over(whole_slot).alias("slot_mean"),
+                        (F.row_number().over(in_slot) == 1).alias("is_first"))
+    centre = F.avg(F.when(F.col("is_first"), F.col("slot_mean"))).over(Window.partitionBy("node_id"))
+    out = means.withColumn("seasonal", F.col("slot_mean") - centre).drop("slot", "slot_mean", "is_first")
     return out.withColumn("residual", F.col(INPUT) - F.col("trend") - F.col("seasonal"))
 
 
@@ -135,7 +139,7 @@ def trend_ratios(features: DataFrame, as_of: str = DEFAULT_AS_OF,
     trailing trend is taken over all positions before the date filter.
     """
     trended = features.where(F.col("trend").isNotNull())
-    w = Window.partitionBy("node_id").orderBy("position").rowsBetween(-(rows - 1), 0)
+    w = Window.partitionBy("node_id").orderBy("timestamp").rowsBetween(-(rows - 1), 0)
     t = trended.withColumn("rolling_trend", F.avg("trend").over(w))
     recent = F.year(utc_date("timestamp")) >= F.year(F.to_date(F.lit(as_of))) - 1
     return t.groupBy("node_id").agg(
@@ -163,45 +167,36 @@ def fit_downtime(series: DataFrame, period: int = PERIOD) -> DataFrame:
     lag2 within each slot removes the slot constants, leaving 2x2 normal
     equations for phi; then c_slot = mean(y) - phi1 mean(lag1) - phi2 mean(lag2).
     A singular system (phi not unique) gives phi = 0 and c = the slot mean of y.
+    The statistics, a few hundred rows per node, are all that is taken from the series.
     """
-    fit_rows = series.where(F.col("y2").isNotNull()).withColumn("slot", F.col("t") % period)
-    y, a, b = F.col("y"), F.col("y1"), F.col("y2")
-    slot = fit_rows.groupBy("node_id", "slot").agg(
-        F.count(F.lit(1)).alias("k"), F.sum(y).alias("sy"), F.sum(a).alias("sa"),
+    y, a, b = (F.when(F.col("y2").isNotNull(), F.col(c)) for c in ("y", "y1", "y2"))
+    slot = series.withColumn("slot", F.col("t") % period).groupBy("node_id", "slot").agg(
+        F.nullif(F.count(b), F.lit(0)).alias("k"), F.sum(y).alias("sy"), F.sum(a).alias("sa"),
         F.sum(b).alias("sb"), F.sum(a * a).alias("saa"), F.sum(b * b).alias("sbb"),
-        F.sum(a * b).alias("sab"), F.sum(a * y).alias("say"), F.sum(b * y).alias("sby"))
+        F.sum(a * b).alias("sab"), F.sum(a * y).alias("say"), F.sum(b * y).alias("sby"), F.max("n").alias("n_rows"))
     k = F.col("k")
 
-    def centred(xy: str, x: str, yy: str) -> Column:
-        return F.col(xy) - F.col(x) * F.col(yy) / k
+    def moment(xy: str, x: str, yy: str) -> Column:
+        return F.sum(F.col(xy) - F.col(x) * F.col(yy) / k).over(Window.partitionBy("node_id"))
 
-    moments = slot.groupBy("node_id").agg(
-        F.sum(centred("saa", "sa", "sa")).alias("maa"), F.sum(centred("sbb", "sb", "sb")).alias("mbb"),
-        F.sum(centred("sab", "sa", "sb")).alias("mab"), F.sum(centred("say", "sa", "sy")).alias("may"),
-        F.sum(centred("sby", "sb", "sy")).alias("mby"))
+    slot = slot.select("*", moment("saa", "sa", "sa").alias("maa"), moment("sbb", "sb", "sb").alias("mbb"),
+                       moment("sab", "sa", "sb").alias("mab"), moment("say", "sa", "sy").alias("may"),
+                       moment("sby", "sb", "sy").alias("mby"))
     det = F.col("maa") * F.col("mbb") - F.col("mab") * F.col("mab")
     unique = (F.col("maa") > 0) & (F.col("mbb") > 0) & (det > F.lit(1e-12) * F.col("maa") * F.col("mbb"))
-    phis = moments.select(
-        "node_id",
+    slot = slot.select(
+        "node_id", "slot", "k", "sy", "sa", "sb", "n_rows",
         F.when(unique, (F.col("may") * F.col("mbb") - F.col("mby") * F.col("mab")) / det)
         .otherwise(F.lit(0.0)).alias("phi1"),
         F.when(unique, (F.col("mby") * F.col("maa") - F.col("may") * F.col("mab")) / det)
         .otherwise(F.lit(0.0)).alias("phi2"))
-    consts = slot.join(phis, "node_id").select(
-        "node_id", "slot",
-        ((F.col("sy") - F.col("phi1") * F.col("sa") - F.col("phi2") * F.col("sb")) / k).alias("c"))
-    by_node = consts.groupBy("node_id").agg(F.map_from_entries(
-        F.collect_list(F.struct("slot", "c"))).alias("cm"))
-    lengths = series.groupBy("node_id").agg(F.max("n").alias("n_rows"))
-    model = lengths.join(phis, "node_id", "left").join(by_node, "node_id", "left")
+    constant = (F.col("sy") - F.col("phi1") * F.col("sa") - F.col("phi2") * F.col("sb")) / k
+    model = slot.groupBy("node_id").agg(
+        F.first("phi1").alias("phi1"), F.first("phi2").alias("phi2"), F.max("n_rows").alias("n_rows"),
+        F.map_from_entries(F.collect_list(F.when(k.isNotNull(), F.struct("slot", constant.alias("c"))))).alias("cm"))
     slots = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(period - 1).cast("long")),
                         lambda i: F.element_at(F.col("cm"), i))
-    return model.select("node_id", F.coalesce("phi1", F.lit(0.0)).alias("phi1"),
-                        F.coalesce("phi2", F.lit(0.0)).alias("phi2"),
-                        F.when(F.col("cm").isNotNull(), slots)
-                        .otherwise(F.array_repeat(F.lit(None).cast("double"), period))
-                        .alias("slot_constants"),
-                        "n_rows")
+    return model.select("node_id", "phi1", "phi2", slots.alias("slot_constants"), "n_rows")
 
 
 def stop_probabilities(model: DataFrame, series: DataFrame, horizon: int = 365,

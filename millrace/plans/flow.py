@@ -162,11 +162,15 @@ def baseline_projection(spark: SparkSession, root: str, horizon: int = 365) -> D
     return se.baseline_projection(node_profile(spark, root), horizon)
 
 
-def apply_overrides(spark: SparkSession, root: str) -> DataFrame:
-    """The profile parameters of every node under each stored scenario."""
+def _overridden(spark: SparkSession, root: str, profile: DataFrame) -> DataFrame:
     overrides = spark.read.parquet(table_path(root, "scenario_overrides"))
     scenarios = sorted(r[0] for r in overrides.select("scenario").where("scenario IS NOT NULL").distinct().collect())
-    return se.apply_overrides(se.profile_long(node_profile(spark, root)), overrides, scenarios)
+    return se.apply_overrides(se.profile_long(profile), overrides, scenarios)
+
+
+def apply_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """The profile parameters of every node under each stored scenario."""
+    return _overridden(spark, root, node_profile(spark, root))
 
 
 def _stops(history: DataFrame) -> DataFrame:
@@ -181,9 +185,13 @@ def constrained_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scenario_impact(spark: SparkSession, root: str) -> DataFrame:
-    """How many tons more or less each stage would process in a year under every stored scenario."""
-    return pl.scenario_impact(_nodes(spark, root), node_profile(spark, root), _stops(_history(spark, root)),
-                              apply_overrides(spark, root))
+    """How many tons more or less each stage would process in a year under every stored scenario.
+
+    The plans with and without changes share profiles and stops. Both are checkpointed, so that no
+    task holds the windows over the history several times and those of the plans besides.
+    """
+    profile, stops = node_profile(spark, root).checkpoint(), _stops(_history(spark, root)).checkpoint()
+    return pl.scenario_impact(_nodes(spark, root), profile, stops, _overridden(spark, root, profile))
 
 
 def capacity_risk(spark: SparkSession, root: str, runs: int = 1000, seed: int = 1) -> DataFrame:

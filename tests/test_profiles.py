@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from millrace.plans import flow as fp
 
@@ -85,3 +86,9 @@ def test_profile_long_round_trip(spark, sf01):
     for r in long.itertuples():
         x = wide.loc[r.node_id, r.parameter]
         assert (pd.isna(x) and pd.isna(r.value)) or abs(x - r.value) < 1e-12
+
+
+@pytest.mark.parametrize("job", [fp.seasonal_components, fp.fit_downtime])
+def test_history_is_read_once_per_series(spark, sf01, job):
+    plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
