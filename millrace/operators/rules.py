@@ -66,8 +66,13 @@ def valid_rules(rules: DataFrame) -> DataFrame:
 
 
 def instants(readings: DataFrame) -> DataFrame:
-    """Distinct reading timestamps per use case."""
-    return readings.select(use_case_of("node_id").alias("use_case_id"), "timestamp").distinct()
+    """Distinct reading timestamps per use case.
+
+    They are few and small, but each is joined with all rules and nodes of its use case. They are
+    therefore dealt over all cores; by size alone a handful of tasks would get them.
+    """
+    found = readings.select(use_case_of("node_id").alias("use_case_id"), "timestamp").distinct()
+    return found.repartition(4 * found.sparkSession.sparkContext.defaultParallelism, "use_case_id", "timestamp")
 
 
 def active_rules(moments: DataFrame, rules: DataFrame) -> DataFrame:
@@ -164,16 +169,23 @@ def is_formula(shape: str) -> bool:
     return text == "x"
 
 
-def evaluate_shapes(shape: Column, truths: str, shapes: list[str]) -> Column:
+MAPPED = "coalesce(try_element_at({truths}, {place}L), false)"
+# Truths of operands are the bits of 64-bit words. Three numbers below 2 million name a rule of a node.
+WORD_BITS = 64
+NUMBER_BITS = 21
+
+
+def evaluate_shapes(shape: Column, truths: str, shapes: list[str], operand: str = MAPPED) -> Column:
     """Boolean value of a column of shapes, given the map `truths` from operand places to truths.
 
+    `operand` is the SQL for the truth at a `{place}`, for `truths` of another type than a map.
     `not` binds tighter than `and`, and `and` tighter than `or`. An operand without a
     truth is false, as is a malformed formula or one that is not among `shapes`.
     """
     value = F.when(F.lit(False), F.lit(False))
     for known in shapes:
         if is_formula(known):
-            sql = re.sub(r"#(\d+)", rf"coalesce(try_element_at({truths}, \1L), false)", known)
+            sql = re.sub(r"#(\d+)", lambda place: operand.format(truths=truths, place=place[1]), known)
             value = value.when(shape == known, F.expr(sql))
         else:
             log.warning("rule formulas of the form %r are malformed and count as false", known)
@@ -194,40 +206,49 @@ def node_states(moments: DataFrame, truths: DataFrame, rules: DataFrame,
     ``truths`` is the output of :func:`rule_truths`. Each true rule goes only to the rules whose
     formula names it, and each active one to itself at place 0. One aggregation per instant and
     node then holds all that the formula of the node's first active rule of each type needs.
-    Rules travel as their rank among the node's rules of that type and the number of their shape.
+
+    All of it fits in numbers, so rows are combined before they are shuffled. A rule is one number:
+    its rank among the node's rules of that type, where its operands begin and its shape. The
+    operands of all these rules are the bits of a few words.
     """
     in_order = Window.partitionBy("node", "rule_type").orderBy("rule_seq", "truth_value", "rule_id")
-    formulas = with_shape(valid_rules(rules).where(F.col("rule_type").isin(*STATE_TYPES)))
-    shapes = sorted(r[0] for r in formulas.select("shape").where("shape IS NOT NULL").distinct().collect())
+    formulas = (with_shape(valid_rules(rules).where(F.col("rule_type").isin(*STATE_TYPES)))
+                .withColumn("rank", F.row_number().over(in_order))
+                .withColumn("end", F.sum(F.coalesce(F.size("operands"), F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("start", F.col("end") - F.size("operands")))
+    shapes, bits = formulas.agg(F.sort_array(F.collect_set("shape")), F.max("end")).first()
+    words = range((bits or 0) // WORD_BITS + 1)
     known = F.array(*map(F.lit, shapes)).cast("array<string>")
-    formulas = formulas.withColumn("rank", F.row_number().over(in_order)).select(
+    number = F.coalesce(F.array_position(known, F.col("shape")), F.lit(0))
+    formulas = formulas.select(
         use_case_of("node").alias("use_case_id"), F.col("node").alias("node_id"), (F.col("rule_type") == "STARVED").alias("starved"),
-        "rank", (F.array_position(known, F.col("shape")) - 1).cast("int").alias("shape"),
-        F.posexplode(F.concat(F.array("rule_id"), "operands")).alias("place", "rule_id"))
+        (F.shiftleft(F.col("rank").cast("long"), 2 * NUMBER_BITS) + F.shiftleft("start", NUMBER_BITS) + number).alias("rule"),
+        "start", F.posexplode(F.concat(F.array("rule_id"), "operands")).alias("place", "rule_id"))
+    formulas = formulas.withColumn("bit", F.col("start") + F.col("place") - 1).drop("start")
     sent = truths.select("use_case_id", "timestamp", "rule_id", "truth").join(
         bounded_broadcast(formulas), ["use_case_id", "rule_id"]).where("place = 0 OR truth")
-    rows = sent.select("use_case_id", "timestamp", "node_id", F.struct("starved", "rank", "shape", "place").alias("entry"),
-                       F.lit(False).alias("in_graph"))
+    entry = ["starved", "place", "rule", "bit"]
+    rows = sent.select("use_case_id", "timestamp", "node_id", *entry, F.lit(False).alias("in_graph"))
     grid = moments.join(bounded_broadcast(graph_nodes(links)), "use_case_id").select(
-        "use_case_id", "timestamp", "node_id", F.lit(None).cast(rows.schema["entry"].dataType).alias("entry"),
+        "use_case_id", "timestamp", "node_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in entry],
         F.lit(True).alias("in_graph"))
+
+    def held(state: str) -> list[Column]:
+        """The first active rule of a type, and the words that hold its operands."""
+        own = F.col("starved") == F.lit(state == "starved")
+        return [F.min(F.when(own & (F.col("place") == 0), F.col("rule"))).alias(state)] + [
+            F.bit_or(F.when(own & (F.col("place") > 0) & (F.floor(F.col("bit") / WORD_BITS) == word),
+                            F.expr(f"shiftleft(1L, CAST(bit % {WORD_BITS} AS INT))"))).alias(f"{state}_{word}") for word in words]
+
+    def verdict(state: str) -> Column:
+        shape = F.get(known, (F.col(state) % (1 << NUMBER_BITS)).cast("int") - 1)
+        bit = f"(shiftright({state}, {NUMBER_BITS}) % {1 << NUMBER_BITS} + {{place}} - 1)"
+        operand = f"coalesce(getbit({{truths}}[CAST({bit} DIV {WORD_BITS} AS INT)], CAST({bit} % {WORD_BITS} AS INT)) = 1, false)"
+        return evaluate_shapes(shape, f"array({', '.join(f'{state}_{word}' for word in words)})", shapes, operand)
+
     nodes = (rows.union(grid).groupBy("use_case_id", "timestamp", "node_id")
-             .agg(F.collect_list("entry").alias("entries"), F.bool_or("in_graph").alias("in_graph")).where("in_graph"))
-
-    def first_rule(starved: bool) -> Column:
-        active = F.filter("entries", lambda e: (e["place"] == 0) & (e["starved"] == F.lit(starved)))
-        return F.array_min(F.transform(active, lambda e: F.struct(e["rank"].alias("rank"), e["shape"].alias("shape"))))
-
-    def operands(rule: str, starved: bool) -> Column:
-        own = F.filter("entries", lambda e: (e["place"] > 0) & (e["starved"] == F.lit(starved)) & (e["rank"] == F.col(rule)["rank"]))
-        return F.map_from_entries(F.transform(own, lambda e: F.struct(e["place"].cast("long"), F.lit(True))))
-
-    found = (nodes.select("timestamp", "node_id", "entries", first_rule(False).alias("b"), first_rule(True).alias("s"))
-             .select("timestamp", "node_id", F.get(known, F.col("b.shape")).alias("b_shape"),
-                     F.get(known, F.col("s.shape")).alias("s_shape"),
-                     operands("b", False).alias("b_truths"), operands("s", True).alias("s_truths"))
-             .select("timestamp", "node_id", evaluate_shapes(F.col("b_shape"), "b_truths", shapes).alias("b"),
-                     evaluate_shapes(F.col("s_shape"), "s_truths", shapes).alias("is_starved")))
+             .agg(F.bool_or("in_graph").alias("in_graph"), *held("blocked"), *held("starved")).where("in_graph"))
+    found = nodes.select("timestamp", "node_id", verdict("blocked").alias("b"), verdict("starved").alias("is_starved"))
     return found.select("timestamp", "node_id", (F.col("b") & ~F.col("is_starved")).alias("is_blocked"), "is_starved")
 
 

@@ -280,3 +280,24 @@ def test_rule_texts_are_not_shuffled_per_instant(spark, capsys):
     assert found == [(1, "v_a", False, True), (1, "v_b", False, False), (2, "v_a", False, False), (2, "v_b", False, False)]
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(.*timestamp", capsys.readouterr().out)
     assert moved and not any(text in columns for columns in moved for text in ("truth_value", "min_value", "operator"))
+
+
+def test_formulas_may_name_more_rules_than_a_word_has_bits(spark):
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    names = [f"r{i}" for i in range(150)]
+    # The first rule is inactive by the second day; then the formula of the next one counts.
+    formulas = [" or ".join(names[1:100]), " or ".join(names[100:])] + names[2:]
+    rules = spark.createDataFrame([(r, "v_a", "STARVED", "v_a", f"m{i}", "NUMERIC", "GT", "1", None, formula, "long", "short", "d", start,
+                                    end if i else dt.datetime(2024, 1, 2), i) for i, (r, formula) in enumerate(zip(names, formulas))], NODE_RULES)
+    days = [(1, "m99"), (1, "m149"), (2, "m99"), (3, "m149"), (4, "m100"), (5, "m0")]
+    readings = spark.createDataFrame([(dt.datetime(2024, 1, day), "v_a", m, "5", i) for i, (day, m) in enumerate(days)], METRIC_READINGS)
+    links = spark.createDataFrame([("v", "v_a", "v_b", 1, 1, 1)],
+                                  "use_case_id string, parent_node_id string, child_node_id string, is_parent_active int, "
+                                  "is_child_active int, edge_seq long")
+    states = bp._Rules(rules, readings, links).states().where("node_id = 'v_a'").collect()
+    assert {r.timestamp.day: r.is_starved for r in states} == {1: True, 2: False, 3: True, 4: True, 5: False}
+
+
+def test_instants_are_dealt_over_all_cores(spark, sf01):
+    dealt = bp._load(spark, sf01).moments.rdd.getNumPartitions()
+    assert dealt >= spark.sparkContext.defaultParallelism
